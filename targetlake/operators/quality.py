@@ -126,22 +126,33 @@ def decode_coverage(tables: Mapping[str, tuple[DataFrame, Sequence[str]]], code_
     return _union(parts)
 
 
-def key_sides(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Distinct key tuples (as text, NULLs equal) tagged by the side(s) holding them.
+def key_sides(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], text_keys: Sequence[str] | None = None
+) -> DataFrame:
+    """Distinct key tuples (NULLs equal) tagged by the side(s) holding them.
 
-    Both sides are unioned and grouped once, so the two set differences and
-    the intersection come from a single shuffle.
+    Key parts named in ``text_keys`` (all of them by default) compare as
+    decimal text.  Both sides are unioned and grouped once, so the two set
+    differences and the intersection come from a single shuffle.
     """
-    cols = [code_text(F.col(k)).alias(k) for k in keys]
+    as_text = set(keys if text_keys is None else text_keys)
+    cols = [(code_text(F.col(k)) if k in as_text else F.col(k)).alias(k) for k in keys]
     tagged = left.select(*cols, F.lit(True).alias("__l"), F.lit(False).alias("__r")).unionByName(
         right.select(*cols, F.lit(False).alias("__l"), F.lit(True).alias("__r"))
     )
     return tagged.groupBy(*keys).agg(F.max("__l").alias("em_esquerda"), F.max("__r").alias("em_direita"))
 
 
-def key_difference(left: DataFrame, right: DataFrame, keys: Sequence[str], left_label: str, right_label: str) -> DataFrame:
+def key_difference(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    left_label: str,
+    right_label: str,
+    text_keys: Sequence[str] | None = None,
+) -> DataFrame:
     """Distinct keys present on one side only, labelled by ``lado``."""
-    sides = key_sides(left, right, keys)
+    sides = key_sides(left, right, keys, text_keys)
     return sides.where(F.col("em_esquerda") != F.col("em_direita")).select(
         F.when(F.col("em_esquerda"), F.lit(left_label)).otherwise(F.lit(right_label)).alias("lado"), *keys
     )

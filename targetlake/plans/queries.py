@@ -328,7 +328,7 @@ def dq_metadata_coverage(spark: SparkSession, root: str) -> DataFrame:
 def key_difference(spark: SparkSession, root: str) -> DataFrame:
     lake = _lake(spark, root)
     res = lake.table("municipio").where(F.col("rede") == 3)
-    return quality.key_difference(res, lake.table("meta_alfabetizacao_municipio"), ["id_municipio", "ano"], "sem_meta", "sem_resultado")
+    return quality.key_difference(res, lake.table("meta_alfabetizacao_municipio"), ["id_municipio", "ano"], "sem_meta", "sem_resultado", ["id_municipio"])
 
 
 def key_overlap(spark: SparkSession, root: str) -> DataFrame:
@@ -340,7 +340,7 @@ def dq_gaps_by_period(spark: SparkSession, root: str) -> DataFrame:
     """State target keys with no public-network result, counted per year."""
     lake = _lake(spark, root)
     _, _, res, meta, keys = _integrity_pairs(lake)[1]
-    missing = quality.key_difference(res, meta, list(keys), "sem_meta", "sem_resultado").where(
+    missing = quality.key_difference(res, meta, list(keys), "sem_meta", "sem_resultado", ()).where(
         F.col("lado") == "sem_resultado"
     )
     per_year = missing.groupBy(F.col("ano").alias("__ano")).agg(F.count(F.lit(1)).alias("n_ano"))
