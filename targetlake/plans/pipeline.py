@@ -1,14 +1,36 @@
-"""Pipeline steps that compose the Silver/Gold builders with storage."""
+"""Pipeline steps that compose the Silver/Gold builders with storage.
+
+Layout below one lake root::
+
+    bronze/<table>/ano=<y>/ingest_id=<id>/     versioned landing snapshots
+    bronze/eventos/ano=<y>/                     landed correction events
+    silver/<table>/ano=<y>[/uf=<s>]/            conformed tables
+    gold/<table>/ano=<y>[/uf=<s>]/              scorecards and gap tables
+    quarantine/<layer>/<table>/                 rows left out, with a reason
+    checkpoints/<stream>/                       streaming progress
+
+Every step handles all requested years in one plan per table and writes with
+dynamic partition overwrite, so partitions it does not produce stay as they
+were.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import datetime as dt
+import os
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from targetlake.operators import quality
+from targetlake.operators.conform import run_timestamp
 from targetlake.plans import literacy as L
+from targetlake.plans.lake import LiteracyLake
+from targetlake.plans.schemas import GOLD_SCHEMAS, SILVER_SCHEMAS
+from targetlake.sources import bronze
+from targetlake.sources.tables import read_optional, read_table, replace_slice, write_partitions
 
 # Keys of the duplicate check per Silver table.
 SILVER_DUPLICATE_KEYS = {
@@ -27,6 +49,255 @@ SILVER_NULL_COLUMNS = {
 }
 
 
+class LakeLayout:
+    """Paths of the stored tables below one lake root."""
+
+    def __init__(self, root: str):
+        self.root = root.rstrip("/")
+
+    def bronze(self, table: str) -> str:
+        return os.path.join(self.root, "bronze", table)
+
+    def silver(self, table: str) -> str:
+        return os.path.join(self.root, "silver", table)
+
+    def gold(self, table: str) -> str:
+        return os.path.join(self.root, "gold", table)
+
+    def quarantine(self, layer: str, table: str) -> str:
+        return os.path.join(self.root, "quarantine", layer, table)
+
+    def checkpoint(self, stream: str) -> str:
+        return os.path.join(self.root, "checkpoints", stream)
+
+    def catalog(self) -> str:
+        return os.path.join(self.root, "catalog")
+
+
+def read_silver(spark: SparkSession, layout: LakeLayout, table: str, years: Sequence[int] | None = None) -> DataFrame:
+    return read_optional(spark, layout.silver(table), SILVER_SCHEMAS[table], years)
+
+
+def read_gold(spark: SparkSession, layout: LakeLayout, table: str, years: Sequence[int] | None = None) -> DataFrame:
+    return read_optional(spark, layout.gold(table), GOLD_SCHEMAS[table], years)
+
+
+def write_quarantine(df: DataFrame, layout: LakeLayout, layer: str, table: str) -> int:
+    """Append left-out rows (with their ``_motivo``) to the quarantine table."""
+    stats = write_partitions(df.withColumn("_tabela", F.lit(table)), layout.quarantine(layer, table), (), mode="append")
+    return stats.rows
+
+
+# ---------------------------------------------------------------- Silver
+
+
+def _silver_conformed(lake: LiteracyLake, table: str) -> L.Conformed:
+    return getattr(lake, f"silver_{table.replace('alfabetizacao_', '')}_conformed")
+
+
+def build_silver(
+    lake: LiteracyLake,
+    layout: LakeLayout,
+    tables: Iterable[str] = L.SILVER_TABLES,
+    years: Sequence[int] | None = None,
+    replace_national: bool = False,
+) -> list[tuple]:
+    """Conform and store Silver tables; quarantine what is left out.
+
+    Partitioned tables are written with dynamic partition overwrite (only the
+    rebuilt partitions change).  The national table is unpartitioned: the
+    years of the new load replace their rows and other years stay, unless
+    ``replace_national`` starts it from empty.  Returns report rows
+    ``(camada, tabela, linhas, particoes, quarentena)``.
+    """
+    report = []
+    spark = lake.spark
+    for table in tables:
+        conformed = _silver_conformed(lake, table)
+        accepted, rejected = conformed.accepted, conformed.quarantined
+        if years is not None:
+            accepted = accepted.where(F.col("ano").isin(list(years)))
+            rejected = rejected.where(F.col("ano").isNull() | F.col("ano").isin(list(years)))
+        held = write_quarantine(rejected, layout, "silver", table)
+        parts = L.SILVER_PARTITIONS[table]
+        if parts:
+            stats = write_partitions(accepted, layout.silver(table), parts)
+        elif replace_national:
+            stats = write_partitions(accepted.orderBy(F.col("ano").asc_nulls_last()), layout.silver(table), (), mode="overwrite")
+        else:
+            stats = replace_slice(spark, layout.silver(table), accepted, SILVER_SCHEMAS[table])
+        report.append(("silver", table, stats.rows, stats.partitions, held))
+    return report
+
+
+# ---------------------------------------------------------------- Gold
+
+
+def gold_frames(
+    spark: SparkSession,
+    layout: LakeLayout,
+    table: str,
+    years: Sequence[int] | None,
+    run_ts: dt.datetime | None,
+    state_map: DataFrame,
+) -> L.Conformed:
+    """Build one Gold table from stored Silver, for some years or all."""
+    def s(t: str) -> DataFrame:
+        return read_silver(spark, layout, t, years)
+
+    empty = spark.createDataFrame([], "x int")
+    if table == L.GOLD_SCORECARD_MUNICIPAL:
+        return L.gold_scorecard_municipal(s("meta_alfabetizacao_municipio"), s("municipio"), state_map, run_ts)
+    if table == L.GOLD_SCORECARD_UF:
+        return L.gold_scorecard_uf(s("meta_alfabetizacao_uf"), s("uf"), run_ts)
+    if table == L.GOLD_SCORECARD_BRASIL:
+        return L.Conformed(L.gold_scorecard_brasil(read_silver(spark, layout, "meta_alfabetizacao_brasil"), run_ts), empty)
+    if table == L.GOLD_GAP_MUNICIPAL:
+        return L.Conformed(L.gold_gap_municipal(s("municipio")), empty)
+    if table == L.GOLD_GAP_UF:
+        return L.Conformed(L.gold_gap_uf(s("uf")), empty)
+    raise KeyError(table)
+
+
+def build_gold(
+    spark: SparkSession,
+    layout: LakeLayout,
+    state_map: DataFrame,
+    tables: Iterable[str] = L.GOLD_TABLES,
+    years: Sequence[int] | None = None,
+    run_ts: dt.datetime | None = None,
+) -> list[tuple]:
+    """Build and store Gold tables from stored Silver, for some years or all.
+
+    Partitioned tables use dynamic partition overwrite; the national scorecard
+    is rewritten whole.  Rows left out (no year, unmapped state) are counted
+    and quarantined.
+    """
+    run_ts = run_timestamp(run_ts)
+    report = []
+    for table in tables:
+        built = gold_frames(spark, layout, table, years, run_ts, state_map)
+        parts = L.GOLD_PARTITIONS[table]
+        held = 0
+        if table in (L.GOLD_SCORECARD_MUNICIPAL, L.GOLD_SCORECARD_UF):
+            held = write_quarantine(built.quarantined, layout, "gold", table)
+        if parts:
+            stats = write_partitions(built.accepted, layout.gold(table), parts)
+        else:
+            stats = write_partitions(built.accepted, layout.gold(table), (), mode="overwrite")
+        report.append(("gold", table, stats.rows, stats.partitions, held))
+    return report
+
+
+REPORT_SCHEMA = "camada string, tabela string, linhas bigint, particoes bigint, quarentena bigint"
+
+
+def full_backfill(
+    spark: SparkSession, landing_root: str, layout: LakeLayout, run_ts: dt.datetime | None = None
+) -> DataFrame:
+    """Rebuild the five Silver and five Gold tables for every year.
+
+    Pupil microdata, the dictionary and the crosswalks never reach Silver
+    output.  Streamed values in Silver are replaced by batch values.
+    """
+    lake = LiteracyLake(spark, landing_root, run_ts)
+    report = build_silver(lake, layout, replace_national=True)
+    report += build_gold(spark, layout, lake.table("ibge_uf_map"), run_ts=lake.run_ts)
+    return spark.createDataFrame(report, REPORT_SCHEMA)
+
+
+def incremental_refresh(
+    spark: SparkSession,
+    layout: LakeLayout,
+    state_map: DataFrame,
+    changes: Iterable[tuple[str, int]],
+    run_ts: dt.datetime | None = None,
+) -> DataFrame:
+    """Rebuild only the Gold tables and years that depend on changed Silver.
+
+    ``changes`` holds ``(silver_table, ano)`` pairs.  Lookup tables refresh
+    nothing.  The national scorecard is rewritten whole (``ano`` NULL in the
+    report).  A rebuilt year that comes out empty replaces the stored year
+    with no rows.  Returns ``(tabela, ano, linhas)`` per rebuilt table-year.
+    """
+    run_ts = run_timestamp(run_ts)
+    wanted: dict[str, set[int]] = {}
+    for table, year in changes:
+        for gold in L.GOLD_DEPENDENCIES.get(table, ()):
+            wanted.setdefault(gold, set()).add(int(year))
+    rows = []
+    for gold in L.GOLD_TABLES:
+        if gold not in wanted:
+            continue
+        years = sorted(wanted[gold])
+        if gold == L.GOLD_SCORECARD_BRASIL:
+            built = gold_frames(spark, layout, gold, None, run_ts, state_map).accepted
+            stats = write_partitions(built, layout.gold(gold), (), mode="overwrite")
+            rows.append((gold, None, stats.rows))
+            continue
+        built = gold_frames(spark, layout, gold, years, run_ts, state_map).accepted
+        per_year_metrics = {f"y{y}": F.count_if(F.col("ano") == F.lit(y)) for y in years}
+        stats = write_partitions(built, layout.gold(gold), L.GOLD_PARTITIONS[gold], extra_metrics=per_year_metrics)
+        per_year = {y: int(stats.extra.get(f"y{y}", 0) or 0) for y in years}
+        for y in years:
+            if not per_year.get(y):
+                empty_year(spark, layout.gold(gold), gold, y)
+            rows.append((gold, y, int(per_year.get(y, 0))))
+    return spark.createDataFrame(rows, "tabela string, ano int, linhas bigint")
+
+
+def empty_year(spark: SparkSession, path: str, gold: str, year: int) -> None:
+    """Replace one stored year of a Gold table by no rows (Spark overwrite of
+    that year's partition folder)."""
+    schema = GOLD_SCHEMAS[gold]
+    inner = [f for f in schema.fields if f.name != "ano"]
+    empty = spark.createDataFrame([], T.StructType(inner))
+    parts = [p for p in L.GOLD_PARTITIONS[gold] if p != "ano"]
+    writer = empty.write.mode("overwrite").format("parquet")
+    if parts:
+        writer = writer.partitionBy(*parts)
+    writer.save(os.path.join(path, f"ano={year}"))
+
+
+# ---------------------------------------------------------------- Bronze batch
+
+
+def ingest_landing(
+    spark: SparkSession,
+    landing_root: str,
+    layout: LakeLayout,
+    tables: Iterable[str] = L.LANDING_TABLES,
+    run_ts: dt.datetime | None = None,
+    ingest_id: str | None = None,
+    fmt: str = "parquet",
+) -> DataFrame:
+    """Append one snapshot of each allow-listed landing table to Bronze.
+
+    One failing table is reported and does not stop the others.  Returns
+    ``(tabela, status, linhas, anos, erro)`` per table.
+    """
+    run_ts = run_timestamp(run_ts)
+    ingest_id = ingest_id or bronze.new_ingest_id(run_ts)
+    lake = LiteracyLake(spark, landing_root, run_ts, fmt)
+    report = []
+    for table in tables:
+        try:
+            df = lake.table(table)
+            stats = bronze.append_snapshot(df, layout.bronze(table), ingest_id, run_ts)
+            years = None
+            if "ano" in df.columns:
+                snap = read_table(spark, layout.bronze(table)).where(F.col("ingest_id") == ingest_id)
+                years = [r[0] for r in snap.select("ano").where(F.col("ano").isNotNull()).distinct().orderBy("ano").collect()]
+            report.append((table, "sucesso", stats.rows, years, None))
+        except Exception as e:
+            # A failing table is reported; the others are still ingested.
+            report.append((table, "erro", None, None, f"{type(e).__name__}: {e}"[:1000]))
+    return spark.createDataFrame(report, "tabela string, status string, linhas bigint, anos array<int>, erro string")
+
+
+# ---------------------------------------------------------------- quality
+
+
 def quality_checks(silver: Mapping[str, DataFrame]) -> DataFrame:
     """Duplicate, NULL, decoding and two-way integrity checks over Silver.
 

@@ -394,3 +394,216 @@ def table_census(spark: SparkSession, root: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# ------------------------------------------------------------ storage
+
+
+def _workspace(spark: SparkSession, label: str):
+    from targetlake.plans.pipeline import LakeLayout
+    from targetlake.session import new_workspace
+
+    return LakeLayout(new_workspace(spark, label))
+
+
+def _silver_query(spark: SparkSession, root: str, table: str) -> DataFrame:
+    from targetlake.plans.pipeline import build_silver, read_silver
+
+    layout = _workspace(spark, f"silver-{table}")
+    build_silver(_lake(spark, root), layout, [table], replace_national=False)
+    return read_silver(spark, layout, table)
+
+
+def silver_municipio(spark: SparkSession, root: str) -> DataFrame:
+    """Silver municipality results, stored by year and state and read back."""
+    return _silver_query(spark, root, "municipio")
+
+
+def silver_uf(spark: SparkSession, root: str) -> DataFrame:
+    """Silver state results, stored by year and read back."""
+    return _silver_query(spark, root, "uf")
+
+
+def silver_meta_municipio(spark: SparkSession, root: str) -> DataFrame:
+    """Silver municipal targets, stored by year and read back."""
+    return _silver_query(spark, root, "meta_alfabetizacao_municipio")
+
+
+def silver_meta_uf(spark: SparkSession, root: str) -> DataFrame:
+    """Silver state targets, stored by year and read back."""
+    return _silver_query(spark, root, "meta_alfabetizacao_uf")
+
+
+def silver_meta_brasil(spark: SparkSession, root: str) -> DataFrame:
+    """Silver national targets merged into the (new, empty) unpartitioned table."""
+    return _silver_query(spark, root, "meta_alfabetizacao_brasil").orderBy(F.col("ano").asc_nulls_last())
+
+
+GOLD_INPUTS = {
+    L.GOLD_SCORECARD_MUNICIPAL: ("municipio", "meta_alfabetizacao_municipio"),
+    L.GOLD_SCORECARD_UF: ("uf", "meta_alfabetizacao_uf"),
+    L.GOLD_SCORECARD_BRASIL: ("meta_alfabetizacao_brasil",),
+    L.GOLD_GAP_MUNICIPAL: ("municipio",),
+    L.GOLD_GAP_UF: ("uf",),
+}
+
+
+def _gold_query(spark: SparkSession, root: str, gold: str) -> DataFrame:
+    from targetlake.plans.pipeline import build_gold, build_silver, read_gold
+
+    layout = _workspace(spark, f"gold-{gold}")
+    lake = _lake(spark, root)
+    build_silver(lake, layout, GOLD_INPUTS[gold], replace_national=True)
+    build_gold(spark, layout, lake.table("ibge_uf_map"), [gold], run_ts=lake.run_ts)
+    return read_gold(spark, layout, gold)
+
+
+def gold_scorecard_municipal(spark: SparkSession, root: str) -> DataFrame:
+    """Municipal scorecard stored by year and state, read back."""
+    return _gold_query(spark, root, L.GOLD_SCORECARD_MUNICIPAL)
+
+
+def gold_scorecard_uf(spark: SparkSession, root: str) -> DataFrame:
+    """State scorecard stored by year, read back."""
+    return _gold_query(spark, root, L.GOLD_SCORECARD_UF)
+
+
+def gold_scorecard_brasil(spark: SparkSession, root: str) -> DataFrame:
+    """National scorecard rewritten whole, read back."""
+    return _gold_query(spark, root, L.GOLD_SCORECARD_BRASIL)
+
+
+def gold_gap_municipal(spark: SparkSession, root: str) -> DataFrame:
+    """Municipal network gaps stored by year and state, read back."""
+    return _gold_query(spark, root, L.GOLD_GAP_MUNICIPAL)
+
+
+def gold_gap_uf(spark: SparkSession, root: str) -> DataFrame:
+    """State network gaps stored by year, read back."""
+    return _gold_query(spark, root, L.GOLD_GAP_UF)
+
+
+def full_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild all Silver and Gold tables; one report row per written table."""
+    from targetlake.plans.pipeline import full_backfill as backfill
+
+    return backfill(spark, root, _workspace(spark, "backfill"))
+
+
+def incremental_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """After a backfill, refresh the Gold tables that depend on every year of
+    Silver municipality results and state targets (as when those years were
+    reloaded); other Gold tables are left alone."""
+    from targetlake.plans.pipeline import full_backfill as backfill
+    from targetlake.plans.pipeline import incremental_refresh as refresh
+    from targetlake.plans.pipeline import read_silver
+    from targetlake.sources.tables import available_periods as periods
+
+    layout = _workspace(spark, "incremental")
+    lake = _lake(spark, root)
+    backfill(spark, root, layout, lake.run_ts)
+    changes = []
+    for table in ("municipio", "meta_alfabetizacao_uf"):
+        years = [r[0] for r in periods(read_silver(spark, layout, table)).collect()]
+        changes += [(table, y) for y in years]
+    return refresh(spark, layout, lake.table("ibge_uf_map"), changes, lake.run_ts)
+
+
+def available_periods(spark: SparkSession, root: str) -> DataFrame:
+    """Years present in each stored Silver table."""
+    from targetlake.plans.pipeline import build_silver, read_silver
+    from targetlake.sources.tables import available_periods as periods
+
+    layout = _workspace(spark, "periods")
+    build_silver(_lake(spark, root), layout, replace_national=True)
+    parts = [
+        periods(read_silver(spark, layout, t)).select(F.lit(t).alias("tabela"), F.col("ano").cast("int"))
+        for t in L.SILVER_TABLES
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def partition_scan(spark: SparkSession, root: str, year: int | None = None) -> DataFrame:
+    """Stored Silver municipality results read whole (or for one year)."""
+    from targetlake.plans.pipeline import build_silver, read_silver
+
+    layout = _workspace(spark, "partition-scan")
+    build_silver(_lake(spark, root), layout, ["municipio"])
+    rows = read_silver(spark, layout, "municipio", None if year is None else [year])
+    return rows.select(
+        "ano", "uf", "id_municipio", "rede", "rede_codigo", "serie_codigo", "taxa_alfabetizacao", "media_portugues"
+    )
+
+
+def optional_enrich(spark: SparkSession, root: str, year: int | None = None) -> DataFrame:
+    """Target rows with name and score of the Municipal network's result.
+
+    Results are read from stored Silver with an optional scan, so a year with
+    no stored results gives NULLs rather than an error.
+    """
+    from targetlake.plans.pipeline import build_silver, read_silver
+
+    layout = _workspace(spark, "optional-enrich")
+    lake = _lake(spark, root)
+    build_silver(lake, layout, ["municipio"])
+    targets = lake.silver("meta_alfabetizacao_municipio")
+    if year is not None:
+        targets = targets.where(F.col("ano") == year)
+    results = read_silver(spark, layout, "municipio", None if year is None else [year])
+    best = L.network_result(results, "id_municipio", L.MUNICIPAL_NETWORK, ("nome_municipio", "media_portugues"))
+    return targets.join(best, ["id_municipio", "ano"], "left").select(
+        "ano", "id_municipio", "taxa_alfabetizacao", "nome_municipio", "media_portugues"
+    )
+
+
+def bronze_batch_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Land the nine allow-listed tables as a new Bronze snapshot; report each."""
+    from targetlake.plans.pipeline import ingest_landing
+
+    return ingest_landing(spark, root, _workspace(spark, "bronze"))
+
+
+def snapshot_append(spark: SparkSession, root: str) -> DataFrame:
+    """Two Bronze runs of the municipality results, read back: each row twice,
+    once per run, with that run's ingest id and stamp."""
+    import datetime as _dt
+
+    from targetlake.sources import bronze
+
+    layout = _workspace(spark, "snapshots")
+    table = _lake(spark, root).table("municipio")
+    t1 = _dt.datetime.now(_dt.timezone.utc)
+    t2 = t1 + _dt.timedelta(seconds=1)
+    for ts in (t1, t2):
+        bronze.append_snapshot(table, layout.bronze("municipio"), bronze.new_ingest_id(ts), ts)
+    return read_bronze(spark, layout.bronze("municipio"), table)
+
+
+def read_bronze(spark: SparkSession, path: str, landing: DataFrame) -> DataFrame:
+    """A Bronze table with the landing columns, the stamp and the ingest id."""
+    from pyspark.sql import types as T
+
+    from targetlake.sources.tables import read_table
+
+    schema = T.StructType(
+        list(landing.schema.fields)
+        + [T.StructField("data_ingestao_datalake", T.TimestampType()), T.StructField("ingest_id", T.StringType())]
+    )
+    return read_table(spark, path, schema)
+
+
+def publish_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Backfill the Gold tables, register them in the SQL catalog with fixed
+    schemas and partitions, discover partitions, and count through SQL."""
+    from targetlake.plans.pipeline import full_backfill as backfill
+    from targetlake.plans.schemas import GOLD_SCHEMAS
+    from targetlake.sources.catalog import publish
+
+    layout = _workspace(spark, "catalog")
+    backfill(spark, root, layout)
+    database = "lake_" + layout.root.rsplit("-", 1)[-1]
+    tables = {g: (layout.gold(g), GOLD_SCHEMAS[g], L.GOLD_PARTITIONS[g]) for g in L.GOLD_TABLES}
+    return publish(spark, database, layout.catalog(), tables)
