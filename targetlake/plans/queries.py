@@ -607,3 +607,120 @@ def publish_catalog(spark: SparkSession, root: str) -> DataFrame:
     database = "lake_" + layout.root.rsplit("-", 1)[-1]
     tables = {g: (layout.gold(g), GOLD_SCHEMAS[g], L.GOLD_PARTITIONS[g]) for g in L.GOLD_TABLES}
     return publish(spark, database, layout.catalog(), tables)
+
+
+# ------------------------------------------------------------ events and streams
+
+
+def _lookups(lake: LiteracyLake):
+    from targetlake.streaming.jobs import Lookups
+
+    return Lookups(lake.table("dicionario"), lake.table("ibge_uf_map"), lake.table("ibge_municipios"))
+
+
+def _land_staged_events(spark: SparkSession, root: str, layout) -> None:
+    """Drain the staging table through the landing stream into Bronze."""
+    from targetlake.streaming.jobs import run_landing, staging_table_stream
+
+    staged = staging_table_stream(spark, root, glob=f"{L.EVENT_STAGING_TABLE}.parquet")
+    run_landing(spark, staged, layout).awaitTermination()
+
+
+def bronze_stream_landing(spark: SparkSession, root: str) -> DataFrame:
+    """Staged events landed in Bronze by the checkpointed landing stream."""
+    from targetlake.streaming.events import LANDED_COLUMNS
+    from targetlake.streaming.jobs import read_landed
+
+    layout = _workspace(spark, "landing")
+    _land_staged_events(spark, root, layout)
+    return read_landed(spark, layout).select(*LANDED_COLUMNS)
+
+
+def _stream_upserts(spark: SparkSession, root: str, label: str, arrival_order=False, refresh_gold=False):
+    from targetlake.plans.pipeline import build_silver, full_backfill as backfill
+    from targetlake.streaming.jobs import UpsertOptions, run_upserts
+
+    layout = _workspace(spark, label)
+    lake = _lake(spark, root)
+    if refresh_gold:
+        backfill(spark, root, layout, lake.run_ts)
+    else:
+        build_silver(lake, layout, ["municipio"])
+    _land_staged_events(spark, root, layout)
+    options = UpsertOptions(arrival_order=arrival_order, refresh_gold=refresh_gold)
+    run_upserts(spark, layout, _lookups(lake), options).awaitTermination()
+    return layout, options
+
+
+def stream_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected staged events, one per staging object, with the first reason."""
+    from pyspark.sql import Window
+
+    from targetlake.streaming.events import reason_rank
+    from targetlake.streaming.jobs import read_quarantine
+
+    layout, _ = _stream_upserts(spark, root, "quarantine")
+    both = read_quarantine(spark, layout, "landing").unionByName(read_quarantine(spark, layout, "upsert"))
+    w = Window.partitionBy("chave").orderBy(reason_rank(F.col("motivo")))
+    return both.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).select("chave", "evento_id", "motivo")
+
+
+def stream_enrich(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted events with state, network label and municipality name."""
+    from targetlake.streaming.jobs import ACCEPTED_EVENTS
+
+    layout, _ = _stream_upserts(spark, root, "enrich")
+    accepted = spark.read.parquet(layout.silver(ACCEPTED_EVENTS))
+    return accepted.dropDuplicates(["ano", "evento_id"]).select(
+        "ano", "evento_id", "id_municipio", "uf", "rede", "nome_municipio",
+        "taxa_alfabetizacao_atualizada", "timestamp_evento",
+    )
+
+
+def silver_stream_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Silver results after streaming every staged correction through Bronze
+    and the keyed upsert (event-time order)."""
+    from targetlake.plans.pipeline import read_silver
+
+    layout, _ = _stream_upserts(spark, root, "stream-upsert")
+    return read_silver(spark, layout, "municipio")
+
+
+def stream_upsert_arrival_order(spark: SparkSession, root: str) -> DataFrame:
+    """As :func:`silver_stream_upsert`, but the event that arrived last wins."""
+    from targetlake.plans.pipeline import read_silver
+
+    layout, _ = _stream_upserts(spark, root, "stream-arrival", arrival_order=True)
+    return read_silver(spark, layout, "municipio")
+
+
+def stream_gold_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Stream corrections into Silver and refresh the municipal Gold tables of
+    the touched years; returns the final gap rows of those years."""
+    from targetlake.plans.pipeline import read_gold
+
+    layout, options = _stream_upserts(spark, root, "stream-gold", refresh_gold=True)
+    return read_gold(spark, layout, L.GOLD_GAP_MUNICIPAL, sorted(options.touched_years))
+
+
+def keyed_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Batch form of the upsert: every accepted staged event applied at once to
+    stored Silver results; one report row per key."""
+    from targetlake.plans.pipeline import build_silver, read_silver
+    from targetlake.sources.tables import write_partitions
+    from targetlake.streaming import events as E
+    from targetlake.streaming.upsert import apply_upsert
+
+    layout = _workspace(spark, "keyed-upsert")
+    lake = _lake(spark, root)
+    build_silver(lake, layout, ["municipio"])
+    parsed = E.parse_events(lake.table(L.EVENT_STAGING_TABLE))
+    landed = E.first_arrivals(parsed.where(F.col("motivo").isNull()))
+    lk = _lookups(lake)
+    enriched = E.enrich_events(landed, lk.dictionary, lk.state_map, lk.names)
+    accepted = enriched.where(F.col("motivo").isNull()).drop("motivo")
+    result = apply_upsert(read_silver(spark, layout, "municipio"), accepted)
+    report_path = layout.silver("relatorio_upsert")
+    write_partitions(result.report, report_path, (), mode="overwrite")
+    write_partitions(result.partitions, layout.silver("municipio"), L.SILVER_PARTITIONS["municipio"])
+    return spark.read.parquet(report_path)
