@@ -83,19 +83,28 @@ def decode_columns(
 
     The dictionary holds ``(id_tabela, nome_coluna, chave, valor)``; a code
     matches when its decimal text equals ``chave`` within the scope
-    ``(table, column)``.  The code moves to ``<column><code_suffix>`` right
-    after the label.  Unknown and NULL codes give a NULL label.  Each scope is
-    a small fixed dimension, joined by broadcast without a shuffle.
+    ``(table, column)``; the greatest label wins when a key repeats.  The code
+    moves to ``<column><code_suffix>`` right after the label.  Unknown and
+    NULL codes give a NULL label.
+
+    The dictionary is reduced once for all requested columns (one small
+    aggregate whose shuffle every column's lookup reuses) and each column's
+    scope is broadcast, so the fact rows are never shuffled.
     """
-    out = df
     order: list[str] = []
     for name in df.columns:
         order.append(name)
         if name in columns:
             order.append(f"{name}{code_suffix}")
+    scopes = (
+        dictionary.where((F.col("id_tabela") == table) & F.col("nome_coluna").isin(list(columns)))
+        .groupBy("nome_coluna", "chave")
+        .agg(F.max("valor").alias("valor"))
+    )
+    out = df
     for c in columns:
         key, label = f"__key_{c}", f"__label_{c}"
-        scope = dictionary_scope(dictionary, table, c).select(
+        scope = scopes.where(F.col("nome_coluna") == c).select(
             F.col("chave").alias(key), F.col("valor").alias(label)
         )
         out = (
@@ -107,14 +116,19 @@ def decode_columns(
     return out.select(*order)
 
 
-def unique_lookup(lookup: DataFrame, key: str | Column, value: str, key_alias: str) -> DataFrame:
-    """One row per key of a crosswalk: the greatest non-NULL value per key."""
-    return (
-        lookup.select(F.col(key).alias(key_alias) if isinstance(key, str) else key.alias(key_alias), value)
-        .where(F.col(key_alias).isNotNull())
-        .groupBy(key_alias)
-        .agg(F.max(value).alias(value))
-    )
+def unique_lookup(
+    lookup: DataFrame, key: str | Column, value: str, key_alias: str, unique: bool = False
+) -> DataFrame:
+    """One row per key of a crosswalk: the greatest non-NULL value per key.
+
+    With ``unique`` the crosswalk is known to hold each key once and is only
+    projected, saving an aggregate.
+    """
+    projected = lookup.select(F.col(key).alias(key_alias) if isinstance(key, str) else key.alias(key_alias), value)
+    projected = projected.where(F.col(key_alias).isNotNull())
+    if unique:
+        return projected
+    return projected.groupBy(key_alias).agg(F.max(value).alias(value))
 
 
 def attach_prefix_lookup(
@@ -125,16 +139,18 @@ def attach_prefix_lookup(
     crosswalk_value: str,
     output: str,
     prefix_length: int = 2,
+    unique: bool = True,
 ) -> DataFrame:
     """Attach a parent attribute found from the leading digits of a code.
 
     The first ``prefix_length`` characters of the code's text, read as an
     integer, are matched to ``crosswalk_key``.  Unmatched codes get NULL.  The
-    crosswalk (one row per key) is a small fixed dimension and is broadcast, so
-    a hot code never concentrates in one shuffle partition.
+    crosswalk is a small fixed dimension holding each key once (``unique``;
+    pass False to reduce it to one row per key first) and is broadcast, so a
+    hot code never concentrates in one shuffle partition.
     """
     key = "__prefix_key"
-    dim = unique_lookup(crosswalk, crosswalk_key, crosswalk_value, key).withColumnRenamed(
+    dim = unique_lookup(crosswalk, crosswalk_key, crosswalk_value, key, unique).withColumnRenamed(
         crosswalk_value, output
     )
     return df.join(
