@@ -78,13 +78,30 @@ def write_partitions(
     if parts:
         writer = writer.partitionBy(*parts)
     writer.save(path)
-    got = obs.get
+    got = _observed(obs, df, parts, extra_metrics)
     rows = int(got.get("rows", 0) or 0)
     extra = {name: got.get(name) for name in (extra_metrics or {})}
     partitions = int(got.get("partitions", 0) or 0) if parts else 1
     return WriteStats(rows=rows, partitions=partitions, extra=extra)
 
 
+def _observed(obs: Observation, df: DataFrame, parts: Sequence[str], extra_metrics: dict | None) -> dict:
+    """The metrics observed during a write.
+
+    Inside some streaming micro-batches the observed row cannot be read back;
+    the same figures are then computed from the written rows instead.
+    """
+    try:
+        return dict(obs.get)
+    except Exception:
+        data = df.where(_not_null(parts)) if parts else df
+        aggs = [F.count(F.lit(1)).alias("rows")]
+        if parts:
+            aggs.append(F.count_distinct(F.struct(*parts)).alias("partitions"))
+        aggs += [m.alias(name) for name, m in (extra_metrics or {}).items()]
+        return data.agg(*aggs).first().asDict()
+
+
 def read_table(
     spark: SparkSession,
     path: str,
