@@ -8,6 +8,7 @@ nothing is read until an action runs.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,18 +19,25 @@ from targetlake.sources.landing import Landing
 
 
 class LiteracyLake:
+    """Landing tables, or any ``name -> DataFrame`` source, plus the lazily
+    built Silver and Gold tables over them."""
+
     def __init__(
         self,
         spark: SparkSession,
-        landing_root: str,
+        landing_root: str | None,
         run_ts: dt.datetime | None = None,
         fmt: str = "parquet",
+        source: Callable[[str], DataFrame] | None = None,
     ):
         self.spark = spark
-        self.landing = Landing(spark, landing_root, fmt)
+        self.landing = Landing(spark, landing_root, fmt) if landing_root is not None else None
+        self.source = source
         self.run_ts = run_timestamp(run_ts)
 
     def table(self, name: str) -> DataFrame:
+        if self.source is not None:
+            return self.source(name)
         return self.landing(name)
 
     # --- Silver, as conformed from the landing tables

@@ -295,6 +295,28 @@ def ingest_landing(
     return spark.createDataFrame(report, "tabela string, status string, linhas bigint, anos array<int>, erro string")
 
 
+def bronze_source(spark: SparkSession, layout: LakeLayout):
+    """A table source reading the newest Bronze snapshot of each table and year,
+    without the Bronze-only columns (stamp and ingest id)."""
+
+    def table(name: str) -> DataFrame:
+        snaps = read_table(spark, layout.bronze(name))
+        if "ano" in snaps.columns:
+            snaps = snaps.withColumn("ano", F.col("ano").cast("int"))
+        latest = bronze.latest_snapshot(snaps)
+        return latest.drop("data_ingestao_datalake", "ingest_id")
+
+    return table
+
+
+def silver_from_bronze(
+    spark: SparkSession, layout: LakeLayout, run_ts: dt.datetime | None = None
+) -> DataFrame:
+    """Conform the five Silver tables from the newest Bronze snapshots."""
+    lake = LiteracyLake(spark, None, run_ts, source=bronze_source(spark, layout))
+    return spark.createDataFrame(build_silver(lake, layout, replace_national=True), REPORT_SCHEMA)
+
+
 # ---------------------------------------------------------------- quality
 
 

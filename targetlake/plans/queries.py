@@ -724,3 +724,14 @@ def keyed_upsert(spark: SparkSession, root: str) -> DataFrame:
     write_partitions(result.report, report_path, (), mode="overwrite")
     write_partitions(result.partitions, layout.silver("municipio"), L.SILVER_PARTITIONS["municipio"])
     return spark.read.parquet(report_path)
+
+
+def silver_from_bronze(spark: SparkSession, root: str) -> DataFrame:
+    """Land the tables in Bronze, then conform Silver from the newest Bronze
+    snapshot of each table and year; one report row per Silver table."""
+    from targetlake.plans.pipeline import ingest_landing
+    from targetlake.plans.pipeline import silver_from_bronze as conform_from_bronze
+
+    layout = _workspace(spark, "from-bronze")
+    ingest_landing(spark, root, layout, [t for t in L.LANDING_TABLES if t != "alunos"])
+    return conform_from_bronze(spark, layout)
