@@ -175,19 +175,30 @@ GOLD_COLUMNS = {
 
 @dataclass
 class Conformed:
-    """A conformed table and the input rows it left out, with a reason."""
+    """A conformed table and the input rows it left out, with a reason.
+
+    ``annotated`` holds every row with its ``_motivo`` (NULL when accepted),
+    so a caller writing both outputs can compute the rows once.
+    """
 
     accepted: DataFrame
     quarantined: DataFrame
+    annotated: DataFrame | None = None
 
 
-def _split(df: DataFrame, reason: str, columns) -> Conformed:
+def split_conformed(annotated: DataFrame, columns, reason: str = "_motivo") -> Conformed:
+    """Accepted rows (in ``columns``) and left-out rows of an annotated frame."""
     return Conformed(
-        accepted=df.where(F.col(reason).isNull()).select(*columns),
-        quarantined=df.where(F.col(reason).isNotNull()),
+        accepted=annotated.where(F.col(reason).isNull()).select(*columns),
+        quarantined=annotated.where(F.col(reason).isNotNull()),
+        annotated=annotated,
     )
 
 
+def _split(df: DataFrame, reason: str, columns) -> Conformed:
+    return split_conformed(df, columns, reason)
+
+
 # ---------------------------------------------------------------- Silver
 
 

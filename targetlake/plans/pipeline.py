@@ -20,6 +20,7 @@ import datetime as dt
 import os
 from collections.abc import Iterable, Mapping, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -114,18 +115,26 @@ def build_silver(
     spark = lake.spark
     for table in tables:
         conformed = _silver_conformed(lake, table)
-        accepted, rejected = conformed.accepted, conformed.quarantined
+        annotated = conformed.annotated
         if years is not None:
-            accepted = accepted.where(F.col("ano").isin(list(years)))
-            rejected = rejected.where(F.col("ano").isNull() | F.col("ano").isin(list(years)))
-        held = write_quarantine(rejected, layout, "silver", table)
-        parts = L.SILVER_PARTITIONS[table]
-        if parts:
-            stats = write_partitions(accepted, layout.silver(table), parts)
-        elif replace_national:
-            stats = write_partitions(accepted.orderBy(F.col("ano").asc_nulls_last()), layout.silver(table), (), mode="overwrite")
-        else:
-            stats = replace_slice(spark, layout.silver(table), accepted, SILVER_SCHEMAS[table])
+            annotated = annotated.where(F.col("ano").isNull() | F.col("ano").isin(list(years)))
+        # Both outputs come from one pass over the conformed rows.
+        annotated = annotated.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            split = L.split_conformed(annotated, conformed.accepted.columns)
+            held = write_quarantine(split.quarantined, layout, "silver", table)
+            accepted = split.accepted
+            parts = L.SILVER_PARTITIONS[table]
+            if parts:
+                stats = write_partitions(accepted, layout.silver(table), parts)
+            elif replace_national:
+                stats = write_partitions(
+                    accepted.orderBy(F.col("ano").asc_nulls_last()), layout.silver(table), (), mode="overwrite"
+                )
+            else:
+                stats = replace_slice(spark, layout.silver(table), accepted, SILVER_SCHEMAS[table])
+        finally:
+            annotated.unpersist()
         report.append(("silver", table, stats.rows, stats.partitions, held))
     return report
 

@@ -17,7 +17,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from targetlake.functions.columns import code_text, nan_to_null
+from targetlake.functions.columns import code_text, recode
 from targetlake.operators import conform, indicators, profiling, quality
 from targetlake.plans import literacy as L
 from targetlake.plans import reports
@@ -68,8 +68,6 @@ def segment_filter(spark: SparkSession, root: str) -> DataFrame:
 def network_recode(spark: SparkSession, root: str) -> DataFrame:
     """Rows per network label with the suffix the gap tables use."""
     silver = _lake(spark, root).silver("municipio")
-    from targetlake.functions.columns import recode
-
     return (
         silver.groupBy("rede")
         .agg(F.count(F.lit(1)).alias("linhas"))
