@@ -652,15 +652,11 @@ def _stream_upserts(spark: SparkSession, root: str, label: str, arrival_order=Fa
 
 def stream_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Rejected staged events, one per staging object, with the first reason."""
-    from pyspark.sql import Window
-
-    from targetlake.streaming.events import reason_rank
-    from targetlake.streaming.jobs import read_quarantine
+    from targetlake.streaming.jobs import first_reason, read_quarantine
 
     layout, _ = _stream_upserts(spark, root, "quarantine")
     both = read_quarantine(spark, layout, "landing").unionByName(read_quarantine(spark, layout, "upsert"))
-    w = Window.partitionBy("chave").orderBy(reason_rank(F.col("motivo")))
-    return both.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).select("chave", "evento_id", "motivo")
+    return first_reason(both)
 
 
 def stream_enrich(spark: SparkSession, root: str) -> DataFrame:
