@@ -329,12 +329,17 @@ def silver_from_bronze(
 # ---------------------------------------------------------------- quality
 
 
-def quality_checks(silver: Mapping[str, DataFrame]) -> DataFrame:
+def quality_checks(silver: Mapping[str, DataFrame], cache: bool = True) -> DataFrame:
     """Duplicate, NULL, decoding and two-way integrity checks over Silver.
 
     Rows ``(verificacao, tabela, assunto, valor)``.  The duplicate, NULL and
-    decoding checks of one table are fused into one aggregate over it.
+    decoding checks of one table are fused into one aggregate over it.  With
+    ``cache`` each table is persisted, so it is read once although both its
+    own aggregate and an integrity check use it; the caller may unpersist the
+    inputs once the report is computed.
     """
+    if cache:
+        silver = {name: df.persist(StorageLevel.MEMORY_AND_DISK) for name, df in silver.items()}
     parts = []
     for name, df in silver.items():
         aggs = [quality.duplicate_rows(df, SILVER_DUPLICATE_KEYS[name]).alias("__dup")]
