@@ -96,24 +96,39 @@ def _silver_conformed(lake: LiteracyLake, table: str) -> L.Conformed:
     return getattr(lake, f"silver_{table.replace('alfabetizacao_', '')}_conformed")
 
 
+def _each_table(fn, tables: Iterable[str], parallel: int) -> list:
+    """Run ``fn(table)`` for independent tables, submitting up to ``parallel``
+    Spark jobs at once (the cluster runs their tasks side by side); results
+    keep the order of ``tables``."""
+    tables = list(tables)
+    if parallel <= 1 or len(tables) <= 1:
+        return [fn(t) for t in tables]
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=min(parallel, len(tables))) as pool:
+        return list(pool.map(fn, tables))
+
+
 def build_silver(
     lake: LiteracyLake,
     layout: LakeLayout,
     tables: Iterable[str] = L.SILVER_TABLES,
     years: Sequence[int] | None = None,
     replace_national: bool = False,
+    parallel: int = 4,
 ) -> list[tuple]:
     """Conform and store Silver tables; quarantine what is left out.
 
     Partitioned tables are written with dynamic partition overwrite (only the
     rebuilt partitions change).  The national table is unpartitioned: the
     years of the new load replace their rows and other years stay, unless
-    ``replace_national`` starts it from empty.  Returns report rows
+    ``replace_national`` starts it from empty.  Tables are independent, so
+    their jobs are submitted side by side.  Returns report rows
     ``(camada, tabela, linhas, particoes, quarentena)``.
     """
-    report = []
     spark = lake.spark
-    for table in tables:
+
+    def one(table: str) -> tuple:
         conformed = _silver_conformed(lake, table)
         annotated = conformed.annotated
         if years is not None:
@@ -135,8 +150,9 @@ def build_silver(
                 stats = replace_slice(spark, layout.silver(table), accepted, SILVER_SCHEMAS[table])
         finally:
             annotated.unpersist()
-        report.append(("silver", table, stats.rows, stats.partitions, held))
-    return report
+        return ("silver", table, stats.rows, stats.partitions, held)
+
+    return _each_table(one, tables, parallel)
 
 
 # ---------------------------------------------------------------- Gold
@@ -175,16 +191,18 @@ def build_gold(
     tables: Iterable[str] = L.GOLD_TABLES,
     years: Sequence[int] | None = None,
     run_ts: dt.datetime | None = None,
+    parallel: int = 4,
 ) -> list[tuple]:
     """Build and store Gold tables from stored Silver, for some years or all.
 
     Partitioned tables use dynamic partition overwrite; the national scorecard
     is rewritten whole.  Rows left out (no year, unmapped state) are counted
-    and quarantined.
+    and quarantined.  Gold tables are independent of each other, so their jobs
+    are submitted side by side.
     """
     run_ts = run_timestamp(run_ts)
-    report = []
-    for table in tables:
+
+    def one(table: str) -> tuple:
         built = gold_frames(spark, layout, table, years, run_ts, state_map)
         parts = L.GOLD_PARTITIONS[table]
         held = 0
@@ -194,8 +212,9 @@ def build_gold(
             stats = write_partitions(built.accepted, layout.gold(table), parts)
         else:
             stats = write_partitions(built.accepted, layout.gold(table), (), mode="overwrite")
-        report.append(("gold", table, stats.rows, stats.partitions, held))
-    return report
+        return ("gold", table, stats.rows, stats.partitions, held)
+
+    return _each_table(one, tables, parallel)
 
 
 REPORT_SCHEMA = "camada string, tabela string, linhas bigint, particoes bigint, quarentena bigint"
