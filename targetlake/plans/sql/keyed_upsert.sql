@@ -22,6 +22,7 @@ pe AS (
          TRY_CAST(json_extract_string(j, '$.ano') AS INTEGER) AS ano,
          TRY_CAST(json_extract_string(j, '$.rede') AS INTEGER) AS rede,
          TRY_CAST(json_extract_string(j, '$.taxa_alfabetizacao_atualizada') AS DOUBLE) AS taxa_alfabetizacao_atualizada,
+         json_extract_string(j, '$.tipo_evento') AS tipo_evento,
          TRY_CAST(json_extract_string(j, '$.timestamp_evento') AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS timestamp_evento
   FROM p),
 pm AS (
