@@ -312,11 +312,7 @@ def ingest_landing(
         try:
             df = lake.table(table)
             stats = bronze.append_snapshot(df, layout.bronze(table), ingest_id, run_ts)
-            years = None
-            if "ano" in df.columns:
-                snap = read_table(spark, layout.bronze(table)).where(F.col("ingest_id") == ingest_id)
-                years = [r[0] for r in snap.select("ano").where(F.col("ano").isNotNull()).distinct().orderBy("ano").collect()]
-            report.append((table, "sucesso", stats.rows, years, None))
+            report.append((table, "sucesso", stats.rows, stats.extra["periods"], None))
         except Exception as e:
             # A failing table is reported; the others are still ingested.
             report.append((table, "erro", None, None, f"{type(e).__name__}: {e}"[:1000]))

@@ -34,15 +34,27 @@ def append_snapshot(
 
     Partitioned by ``period`` (when the table has it; NULL periods get their
     own partition) and ``ingest_id``.  Appends only: earlier snapshots are not
-    touched.
+    touched.  The row count and the distinct non-NULL periods written (a
+    handful of values) are observed during the write itself; the periods come
+    back sorted in ``WriteStats.extra["periods"]``.
     """
     out = stamp_lineage(df, run_ts).withColumn("ingest_id", F.lit(ingest_id))
-    parts = [period, "ingest_id"] if period in df.columns else ["ingest_id"]
+    has_period = period in df.columns
+    parts = [period, "ingest_id"] if has_period else ["ingest_id"]
     obs = Observation(f"append-{uuid.uuid4().hex[:8]}")
-    out = out.observe(obs, F.count(F.lit(1)).alias("rows"))
-    writer = out.write.format("parquet").mode("append").partitionBy(*parts)
-    writer.save(path)
-    return WriteStats(rows=int(obs.get.get("rows", 0) or 0), partitions=0)
+    metrics = [F.count(F.lit(1)).alias("rows")]
+    if has_period:
+        metrics.append(F.array_sort(F.collect_set(F.col(period))).alias("periods"))
+    out = out.observe(obs, *metrics)
+    out.write.format("parquet").mode("append").partitionBy(*parts).save(path)
+    try:
+        got = dict(obs.get)
+    except Exception:
+        got = {"rows": df.count()}
+        if has_period:
+            got["periods"] = sorted(r[0] for r in df.select(period).where(F.col(period).isNotNull()).distinct().collect())
+    periods = list(got.get("periods") or []) if has_period else None
+    return WriteStats(rows=int(got.get("rows", 0) or 0), partitions=0, extra={"periods": periods})
 
 
 def read_snapshots(spark: SparkSession, path: str, schema=None) -> DataFrame:
