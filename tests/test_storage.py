@@ -94,3 +94,41 @@ def test_manifest_reconciliation(spark, tmp_path):
     assert got["a.csv"]["esperado"] and got["a.csv"]["encontrado"] and got["a.csv"]["tamanho_mb"] == 1.0
     assert got["b.csv"]["esperado"] and not got["b.csv"]["encontrado"] and got["b.csv"]["tamanho_mb"] is None
     assert not got["c.csv"]["esperado"] and got["c.csv"]["encontrado"]
+
+
+def test_publish_sees_partitions_written_later(spark, tmp_path):
+    from targetlake.sources.catalog import publish
+
+    path = str(tmp_path / "gold")
+    tables.write_partitions(spark.createDataFrame([(2023, "AA", 1.0)], SCHEMA), path, ("ano", "uf"))
+    spec = {"t": (path, SCHEMA, ("ano", "uf"))}
+    first = publish(spark, "pub_test", str(tmp_path / "db"), spec).collect()[0]
+    assert (first["linhas"], first["particoes"]) == (1, 1)
+    tables.write_partitions(spark.createDataFrame([(2024, "BB", 2.0)], SCHEMA), path, ("ano", "uf"))
+    again = publish(spark, "pub_test", str(tmp_path / "db"), spec).collect()[0]
+    assert (again["linhas"], again["particoes"]) == (2, 2)
+    assert spark.sql("SELECT sum(v) FROM pub_test.t WHERE ano = 2024").first()[0] == 2.0
+
+
+def test_upsert_never_lets_a_lower_ranked_event_win(spark):
+    import datetime as dt
+
+    from targetlake.plans import literacy as L
+    from targetlake.streaming.upsert import apply_upsert
+
+    cols = L.SILVER_MUNICIPIO_COLUMNS
+    t = dt.datetime(2025, 2, 1, 10, 0)
+    stored = {c: None for c in cols}
+    stored.update(ano=2024, uf="AA", id_municipio="1100001", rede="Municipal", taxa_alfabetizacao=90.0,
+                  origem_ultimo_valor="streaming", data_ultima_atualizacao=t, ultimo_evento_id="e5")
+    from targetlake.plans.schemas import SILVER_SCHEMAS
+
+    silver = spark.createDataFrame([tuple(stored[c] for c in cols)], SILVER_SCHEMAS["municipio"])
+    schema = ("id_municipio string, ano int, rede string, uf string, nome_municipio string, "
+              "taxa_alfabetizacao_atualizada double, timestamp_evento timestamp, evento_id string")
+    for ts, eid in ((None, "e9"), (t, "e1"), (t - dt.timedelta(hours=1), "e7")):
+        ev = spark.createDataFrame([("1100001", 2024, "Municipal", "AA", "Alfa", 1.0, ts, eid)], schema)
+        row = apply_upsert(silver, ev).partitions.collect()[0]
+        assert row["taxa_alfabetizacao"] == 90.0 and row["ultimo_evento_id"] == "e5"
+    newer = spark.createDataFrame([("1100001", 2024, "Municipal", "AA", "Alfa", 2.0, t, "e6")], schema)
+    assert apply_upsert(silver, newer).partitions.collect()[0]["taxa_alfabetizacao"] == 2.0
