@@ -106,3 +106,24 @@ def test_merge_period_slices_keeps_other_years(spark):
     new = spark.createDataFrame([(2024, 9.0), (2024, 8.0)], "ano int, v double")
     got = sorted((r["ano"] or 0, r["v"]) for r in L.merge_period_slices(cur, new).collect())
     assert got == [(0, 3.0), (2023, 1.0), (2024, 8.0), (2024, 9.0)]
+
+
+def test_duplicate_count_treats_nulls_as_equal(spark):
+    from targetlake.operators import quality
+
+    df = spark.createDataFrame(
+        [("a", 1), ("a", 1), (None, 1), (None, 1), (None, None), ("b", None)], "k string, y int"
+    )
+    got = df.agg(quality.duplicate_rows(df, ["k", "y"]).alias("d")).first()["d"]
+    assert got == 2
+
+
+def test_key_difference_compares_text_and_nulls_equal(spark):
+    from targetlake.operators import quality
+
+    left = spark.createDataFrame([("1100001", 2024), (None, 2024), ("1100002", None)], "id string, ano int")
+    right = spark.createDataFrame([(1100001, 2024), (None, 2024), (1100003, 2024)], "id bigint, ano int")
+    got = sorted(
+        (r["lado"], r["id"], r["ano"]) for r in quality.key_difference(left, right, ["id", "ano"], "l", "r", ["id"]).collect()
+    )
+    assert got == [("l", "1100002", None), ("r", "1100003", 2024)]
