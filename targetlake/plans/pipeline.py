@@ -341,6 +341,34 @@ def silver_from_bronze(
     return spark.createDataFrame(build_silver(lake, layout, replace_national=True), REPORT_SCHEMA)
 
 
+def quarantine_summary(spark: SparkSession, layout: LakeLayout) -> DataFrame:
+    """Rows left out of each Silver and Gold table, per reason and year.
+
+    Reads the quarantine tables the builders wrote; rows
+    ``(camada, tabela, motivo, ano, linhas)``.
+    """
+    from targetlake.sources.tables import table_exists
+
+    parts = []
+    for layer, tables in (("silver", L.SILVER_TABLES), ("gold", (L.GOLD_SCORECARD_MUNICIPAL, L.GOLD_SCORECARD_UF))):
+        for table in tables:
+            path = layout.quarantine(layer, table)
+            if not table_exists(spark, path):
+                continue
+            held = spark.read.parquet(path)
+            parts.append(
+                held.groupBy(F.col("_motivo").alias("motivo"), F.col("ano").cast("int").alias("ano"))
+                .agg(F.count(F.lit(1)).alias("linhas"))
+                .select(F.lit(layer).alias("camada"), F.lit(table).alias("tabela"), "motivo", "ano", "linhas")
+            )
+    if not parts:
+        return spark.createDataFrame([], "camada string, tabela string, motivo string, ano int, linhas bigint")
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 # ---------------------------------------------------------------- quality
 
 

@@ -729,3 +729,14 @@ def silver_from_bronze(spark: SparkSession, root: str) -> DataFrame:
     layout = _workspace(spark, "from-bronze")
     ingest_landing(spark, root, layout, [t for t in L.LANDING_TABLES if t != "alunos"])
     return conform_from_bronze(spark, layout)
+
+
+def quarantine_report(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild every Silver and Gold table, then count the rows each left out,
+    per reason and year."""
+    from targetlake.plans.pipeline import full_backfill as backfill
+    from targetlake.plans.pipeline import quarantine_summary
+
+    layout = _workspace(spark, "quarantine-report")
+    backfill(spark, root, layout)
+    return quarantine_summary(spark, layout)
