@@ -109,6 +109,11 @@ def _each_table(fn, tables: Iterable[str], parallel: int) -> list:
         return list(pool.map(fn, tables))
 
 
+def side_by_side(*actions):
+    """Run independent Spark actions concurrently; return their results in order."""
+    return _each_table(lambda action: action(), actions, len(actions))
+
+
 def build_silver(
     lake: LiteracyLake,
     layout: LakeLayout,
@@ -240,6 +245,7 @@ def incremental_refresh(
     state_map: DataFrame,
     changes: Iterable[tuple[str, int]],
     run_ts: dt.datetime | None = None,
+    parallel: int = 4,
 ) -> DataFrame:
     """Rebuild only the Gold tables and years that depend on changed Silver.
 
@@ -253,24 +259,25 @@ def incremental_refresh(
     for table, year in changes:
         for gold in L.GOLD_DEPENDENCIES.get(table, ()):
             wanted.setdefault(gold, set()).add(int(year))
-    rows = []
-    for gold in L.GOLD_TABLES:
-        if gold not in wanted:
-            continue
+
+    def one(gold: str) -> list[tuple]:
         years = sorted(wanted[gold])
         if gold == L.GOLD_SCORECARD_BRASIL:
             built = gold_frames(spark, layout, gold, None, run_ts, state_map).accepted
             stats = write_partitions(built, layout.gold(gold), (), mode="overwrite")
-            rows.append((gold, None, stats.rows))
-            continue
+            return [(gold, None, stats.rows)]
         built = gold_frames(spark, layout, gold, years, run_ts, state_map).accepted
         per_year_metrics = {f"y{y}": F.count_if(F.col("ano") == F.lit(y)) for y in years}
         stats = write_partitions(built, layout.gold(gold), L.GOLD_PARTITIONS[gold], extra_metrics=per_year_metrics)
         per_year = {y: int(stats.extra.get(f"y{y}", 0) or 0) for y in years}
         for y in years:
-            if not per_year.get(y):
+            if not per_year[y]:
                 empty_year(spark, layout.gold(gold), gold, y)
-            rows.append((gold, y, int(per_year.get(y, 0))))
+        return [(gold, y, per_year[y]) for y in years]
+
+    # The dependent Gold tables are independent of each other.
+    rebuilt = _each_table(one, [g for g in L.GOLD_TABLES if g in wanted], parallel)
+    rows = [row for table_rows in rebuilt for row in table_rows]
     return spark.createDataFrame(rows, "tabela string, ano int, linhas bigint")
 
 
