@@ -16,12 +16,21 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from targetlake.functions.columns import code_text, recode
 from targetlake.operators import conform, indicators, profiling, quality
 from targetlake.plans import literacy as L
 from targetlake.plans import reports
+from targetlake.plans import pipeline as P
 from targetlake.plans.lake import LiteracyLake
+from targetlake.plans.schemas import GOLD_SCHEMAS
+from targetlake.session import new_workspace
+from targetlake.sources import bronze, tables
+from targetlake.sources.catalog import publish
+from targetlake.streaming import events as E
+from targetlake.streaming import jobs as J
+from targetlake.streaming.upsert import apply_upsert
 
 YEAR = 2024
 
@@ -251,10 +260,10 @@ def dq_nulls(spark: SparkSession, root: str) -> DataFrame:
         "meta_alfabetizacao_municipio": ("id_municipio", "ano", "taxa_alfabetizacao"),
         "meta_alfabetizacao_uf": ("sigla_uf", "ano", "taxa_alfabetizacao"),
     }
-    tables = {n: (lake.table(n), c) for n, c in spec.items()}
+    checked = {n: (lake.table(n), c) for n, c in spec.items()}
     pupils = lake.table("alunos")
-    tables["alunos"] = (pupils, tuple(pupils.columns))
-    return quality.nulls_report(tables)
+    checked["alunos"] = (pupils, tuple(pupils.columns))
+    return quality.nulls_report(checked)
 
 
 def dq_decode_coverage(spark: SparkSession, root: str) -> DataFrame:
@@ -319,8 +328,11 @@ def dq_crosswalk_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def dq_metadata_coverage(spark: SparkSession, root: str) -> DataFrame:
     lake = _lake(spark, root)
-    tables = _tables(lake, ("municipio", "uf", "alunos", "meta_alfabetizacao_municipio", "meta_alfabetizacao_uf", "meta_alfabetizacao_brasil"))
-    return quality.metadata_coverage(lake.table("dicionario"), tables)
+    described = _tables(
+        lake,
+        ("municipio", "uf", "alunos", "meta_alfabetizacao_municipio", "meta_alfabetizacao_uf", "meta_alfabetizacao_brasil"),
+    )
+    return quality.metadata_coverage(lake.table("dicionario"), described)
 
 
 def key_difference(spark: SparkSession, root: str) -> DataFrame:
@@ -352,10 +364,8 @@ def dq_gaps_by_period(spark: SparkSession, root: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
     """The thirteen fixed checks over the five Silver tables, one row per finding."""
-    from targetlake.plans.pipeline import quality_checks
-
     lake = _lake(spark, root)
-    return quality_checks({n: lake.silver(n) for n in L.SILVER_TABLES})
+    return P.quality_checks({n: lake.silver(n) for n in L.SILVER_TABLES})
 
 
 # ------------------------------------------------------------ Gold and reports
@@ -398,18 +408,14 @@ def table_census(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _workspace(spark: SparkSession, label: str):
-    from targetlake.plans.pipeline import LakeLayout
-    from targetlake.session import new_workspace
 
-    return LakeLayout(new_workspace(spark, label))
+    return P.LakeLayout(new_workspace(spark, label))
 
 
 def _silver_query(spark: SparkSession, root: str, table: str) -> DataFrame:
-    from targetlake.plans.pipeline import build_silver, read_silver
-
     layout = _workspace(spark, f"silver-{table}")
-    build_silver(_lake(spark, root), layout, [table], replace_national=False)
-    return read_silver(spark, layout, table)
+    P.build_silver(_lake(spark, root), layout, [table], replace_national=False)
+    return P.read_silver(spark, layout, table)
 
 
 def silver_municipio(spark: SparkSession, root: str) -> DataFrame:
@@ -447,13 +453,11 @@ GOLD_INPUTS = {
 
 
 def _gold_query(spark: SparkSession, root: str, gold: str) -> DataFrame:
-    from targetlake.plans.pipeline import build_gold, build_silver, read_gold
-
     layout = _workspace(spark, f"gold-{gold}")
     lake = _lake(spark, root)
-    build_silver(lake, layout, GOLD_INPUTS[gold], replace_national=True)
-    build_gold(spark, layout, lake.table("ibge_uf_map"), [gold], run_ts=lake.run_ts)
-    return read_gold(spark, layout, gold)
+    P.build_silver(lake, layout, GOLD_INPUTS[gold], replace_national=True)
+    P.build_gold(spark, layout, lake.table("ibge_uf_map"), [gold], run_ts=lake.run_ts)
+    return P.read_gold(spark, layout, gold)
 
 
 def gold_scorecard_municipal(spark: SparkSession, root: str) -> DataFrame:
@@ -483,39 +487,29 @@ def gold_gap_uf(spark: SparkSession, root: str) -> DataFrame:
 
 def full_backfill(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild all Silver and Gold tables; one report row per written table."""
-    from targetlake.plans.pipeline import full_backfill as backfill
-
-    return backfill(spark, root, _workspace(spark, "backfill"))
+    return P.full_backfill(spark, root, _workspace(spark, "backfill"))
 
 
 def incremental_refresh(spark: SparkSession, root: str) -> DataFrame:
     """After a backfill, refresh the Gold tables that depend on every year of
     Silver municipality results and state targets (as when those years were
     reloaded); other Gold tables are left alone."""
-    from targetlake.plans.pipeline import full_backfill as backfill
-    from targetlake.plans.pipeline import incremental_refresh as refresh
-    from targetlake.plans.pipeline import read_silver
-    from targetlake.sources.tables import available_periods as periods
-
     layout = _workspace(spark, "incremental")
     lake = _lake(spark, root)
-    backfill(spark, root, layout, lake.run_ts)
+    P.full_backfill(spark, root, layout, lake.run_ts)
     changes = []
     for table in ("municipio", "meta_alfabetizacao_uf"):
-        years = [r[0] for r in periods(read_silver(spark, layout, table)).collect()]
+        years = [r[0] for r in tables.available_periods(P.read_silver(spark, layout, table)).collect()]
         changes += [(table, y) for y in years]
-    return refresh(spark, layout, lake.table("ibge_uf_map"), changes, lake.run_ts)
+    return P.incremental_refresh(spark, layout, lake.table("ibge_uf_map"), changes, lake.run_ts)
 
 
 def available_periods(spark: SparkSession, root: str) -> DataFrame:
     """Years present in each stored Silver table."""
-    from targetlake.plans.pipeline import build_silver, read_silver
-    from targetlake.sources.tables import available_periods as periods
-
     layout = _workspace(spark, "periods")
-    build_silver(_lake(spark, root), layout, replace_national=True)
+    P.build_silver(_lake(spark, root), layout, replace_national=True)
     parts = [
-        periods(read_silver(spark, layout, t)).select(F.lit(t).alias("tabela"), F.col("ano").cast("int"))
+        tables.available_periods(P.read_silver(spark, layout, t)).select(F.lit(t).alias("tabela"), F.col("ano").cast("int"))
         for t in L.SILVER_TABLES
     ]
     out = parts[0]
@@ -526,11 +520,9 @@ def available_periods(spark: SparkSession, root: str) -> DataFrame:
 
 def partition_scan(spark: SparkSession, root: str, year: int | None = None) -> DataFrame:
     """Stored Silver municipality results read whole (or for one year)."""
-    from targetlake.plans.pipeline import build_silver, read_silver
-
     layout = _workspace(spark, "partition-scan")
-    build_silver(_lake(spark, root), layout, ["municipio"])
-    rows = read_silver(spark, layout, "municipio", None if year is None else [year])
+    P.build_silver(_lake(spark, root), layout, ["municipio"])
+    rows = P.read_silver(spark, layout, "municipio", None if year is None else [year])
     return rows.select(
         "ano", "uf", "id_municipio", "rede", "rede_codigo", "serie_codigo", "taxa_alfabetizacao", "media_portugues"
     )
@@ -542,15 +534,13 @@ def optional_enrich(spark: SparkSession, root: str, year: int | None = None) ->
     Results are read from stored Silver with an optional scan, so a year with
     no stored results gives NULLs rather than an error.
     """
-    from targetlake.plans.pipeline import build_silver, read_silver
-
     layout = _workspace(spark, "optional-enrich")
     lake = _lake(spark, root)
-    build_silver(lake, layout, ["municipio"])
+    P.build_silver(lake, layout, ["municipio"])
     targets = lake.silver("meta_alfabetizacao_municipio")
     if year is not None:
         targets = targets.where(F.col("ano") == year)
-    results = read_silver(spark, layout, "municipio", None if year is None else [year])
+    results = P.read_silver(spark, layout, "municipio", None if year is None else [year])
     best = L.network_result(results, "id_municipio", L.MUNICIPAL_NETWORK, ("nome_municipio", "media_portugues"))
     return targets.join(best, ["id_municipio", "ano"], "left").select(
         "ano", "id_municipio", "taxa_alfabetizacao", "nome_municipio", "media_portugues"
@@ -559,22 +549,18 @@ def optional_enrich(spark: SparkSession, root: str, year: int | None = None) ->
 
 def bronze_batch_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Land the nine allow-listed tables as a new Bronze snapshot; report each."""
-    from targetlake.plans.pipeline import ingest_landing
-
-    return ingest_landing(spark, root, _workspace(spark, "bronze"))
+    return P.ingest_landing(spark, root, _workspace(spark, "bronze"))
 
 
 def snapshot_append(spark: SparkSession, root: str) -> DataFrame:
     """Two Bronze runs of the municipality results, read back: each row twice,
     once per run, with that run's ingest id and stamp."""
-    import datetime as _dt
 
-    from targetlake.sources import bronze
 
     layout = _workspace(spark, "snapshots")
     table = _lake(spark, root).table("municipio")
-    t1 = _dt.datetime.now(_dt.timezone.utc)
-    t2 = t1 + _dt.timedelta(seconds=1)
+    t1 = dt.datetime.now(dt.timezone.utc)
+    t2 = t1 + dt.timedelta(seconds=1)
     for ts in (t1, t2):
         bronze.append_snapshot(table, layout.bronze("municipio"), bronze.new_ingest_id(ts), ts)
     return read_bronze(spark, layout.bronze("municipio"), table)
@@ -582,89 +568,71 @@ def snapshot_append(spark: SparkSession, root: str) -> DataFrame:
 
 def read_bronze(spark: SparkSession, path: str, landing: DataFrame) -> DataFrame:
     """A Bronze table with the landing columns, the stamp and the ingest id."""
-    from pyspark.sql import types as T
 
-    from targetlake.sources.tables import read_table
 
     schema = T.StructType(
         list(landing.schema.fields)
         + [T.StructField("data_ingestao_datalake", T.TimestampType()), T.StructField("ingest_id", T.StringType())]
     )
-    return read_table(spark, path, schema)
+    return tables.read_table(spark, path, schema)
 
 
 def publish_catalog(spark: SparkSession, root: str) -> DataFrame:
     """Backfill the Gold tables, register them in the SQL catalog with fixed
     schemas and partitions, discover partitions, and count through SQL."""
-    from targetlake.plans.pipeline import full_backfill as backfill
-    from targetlake.plans.schemas import GOLD_SCHEMAS
-    from targetlake.sources.catalog import publish
-
     layout = _workspace(spark, "catalog")
-    backfill(spark, root, layout)
+    P.full_backfill(spark, root, layout)
     database = "lake_" + layout.root.rsplit("-", 1)[-1]
-    tables = {g: (layout.gold(g), GOLD_SCHEMAS[g], L.GOLD_PARTITIONS[g]) for g in L.GOLD_TABLES}
-    return publish(spark, database, layout.catalog(), tables)
+    gold = {g: (layout.gold(g), GOLD_SCHEMAS[g], L.GOLD_PARTITIONS[g]) for g in L.GOLD_TABLES}
+    return publish(spark, database, layout.catalog(), gold)
 
 
 # ------------------------------------------------------------ events and streams
 
 
 def _lookups(lake: LiteracyLake):
-    from targetlake.streaming.jobs import Lookups
 
-    return Lookups(lake.table("dicionario"), lake.table("ibge_uf_map"), lake.table("ibge_municipios"))
+    return J.Lookups(lake.table("dicionario"), lake.table("ibge_uf_map"), lake.table("ibge_municipios"))
 
 
 def _land_staged_events(spark: SparkSession, root: str, layout) -> None:
     """Drain the staging table through the landing stream into Bronze."""
-    from targetlake.streaming.jobs import run_landing, staging_table_stream
-
-    staged = staging_table_stream(spark, root, glob=f"{L.EVENT_STAGING_TABLE}.parquet")
-    run_landing(spark, staged, layout).awaitTermination()
+    staged = J.staging_table_stream(spark, root, glob=f"{L.EVENT_STAGING_TABLE}.parquet")
+    J.run_landing(spark, staged, layout).awaitTermination()
 
 
 def bronze_stream_landing(spark: SparkSession, root: str) -> DataFrame:
     """Staged events landed in Bronze by the checkpointed landing stream."""
-    from targetlake.streaming.events import LANDED_COLUMNS
-    from targetlake.streaming.jobs import read_landed
-
     layout = _workspace(spark, "landing")
     _land_staged_events(spark, root, layout)
-    return read_landed(spark, layout).select(*LANDED_COLUMNS)
+    return J.read_landed(spark, layout).select(*E.LANDED_COLUMNS)
 
 
 def _stream_upserts(spark: SparkSession, root: str, label: str, arrival_order=False, refresh_gold=False):
-    from targetlake.plans.pipeline import build_silver, full_backfill as backfill
-    from targetlake.streaming.jobs import UpsertOptions, run_upserts
 
     layout = _workspace(spark, label)
     lake = _lake(spark, root)
     if refresh_gold:
-        backfill(spark, root, layout, lake.run_ts)
+        P.full_backfill(spark, root, layout, lake.run_ts)
     else:
-        build_silver(lake, layout, ["municipio"])
+        P.build_silver(lake, layout, ["municipio"])
     _land_staged_events(spark, root, layout)
-    options = UpsertOptions(arrival_order=arrival_order, refresh_gold=refresh_gold)
-    run_upserts(spark, layout, _lookups(lake), options).awaitTermination()
+    options = J.UpsertOptions(arrival_order=arrival_order, refresh_gold=refresh_gold)
+    J.run_upserts(spark, layout, _lookups(lake), options).awaitTermination()
     return layout, options
 
 
 def stream_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Rejected staged events, one per staging object, with the first reason."""
-    from targetlake.streaming.jobs import first_reason, read_quarantine
-
     layout, _ = _stream_upserts(spark, root, "quarantine")
-    both = read_quarantine(spark, layout, "landing").unionByName(read_quarantine(spark, layout, "upsert"))
-    return first_reason(both)
+    both = J.read_quarantine(spark, layout, "landing").unionByName(J.read_quarantine(spark, layout, "upsert"))
+    return J.first_reason(both)
 
 
 def stream_enrich(spark: SparkSession, root: str) -> DataFrame:
     """Accepted events with state, network label and municipality name."""
-    from targetlake.streaming.jobs import ACCEPTED_EVENTS
-
     layout, _ = _stream_upserts(spark, root, "enrich")
-    accepted = spark.read.parquet(layout.silver(ACCEPTED_EVENTS))
+    accepted = spark.read.parquet(layout.silver(J.ACCEPTED_EVENTS))
     return accepted.dropDuplicates(["ano", "evento_id"]).select(
         "ano", "evento_id", "id_municipio", "uf", "rede", "nome_municipio",
         "taxa_alfabetizacao_atualizada", "timestamp_evento",
@@ -674,69 +642,52 @@ def stream_enrich(spark: SparkSession, root: str) -> DataFrame:
 def silver_stream_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Silver results after streaming every staged correction through Bronze
     and the keyed upsert (event-time order)."""
-    from targetlake.plans.pipeline import read_silver
-
     layout, _ = _stream_upserts(spark, root, "stream-upsert")
-    return read_silver(spark, layout, "municipio")
+    return P.read_silver(spark, layout, "municipio")
 
 
 def stream_upsert_arrival_order(spark: SparkSession, root: str) -> DataFrame:
     """As :func:`silver_stream_upsert`, but the event that arrived last wins."""
-    from targetlake.plans.pipeline import read_silver
-
     layout, _ = _stream_upserts(spark, root, "stream-arrival", arrival_order=True)
-    return read_silver(spark, layout, "municipio")
+    return P.read_silver(spark, layout, "municipio")
 
 
 def stream_gold_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Stream corrections into Silver and refresh the municipal Gold tables of
     the touched years; returns the final gap rows of those years."""
-    from targetlake.plans.pipeline import read_gold
-
     layout, options = _stream_upserts(spark, root, "stream-gold", refresh_gold=True)
-    return read_gold(spark, layout, L.GOLD_GAP_MUNICIPAL, sorted(options.touched_years))
+    return P.read_gold(spark, layout, L.GOLD_GAP_MUNICIPAL, sorted(options.touched_years))
 
 
 def keyed_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Batch form of the upsert: every accepted staged event applied at once to
     stored Silver results; one report row per key."""
-    from targetlake.plans.pipeline import build_silver, read_silver
-    from targetlake.sources.tables import write_partitions
-    from targetlake.streaming import events as E
-    from targetlake.streaming.upsert import apply_upsert
-
     layout = _workspace(spark, "keyed-upsert")
     lake = _lake(spark, root)
-    build_silver(lake, layout, ["municipio"])
+    P.build_silver(lake, layout, ["municipio"])
     parsed = E.parse_events(lake.table(L.EVENT_STAGING_TABLE))
     landed = E.first_arrivals(parsed.where(F.col("motivo").isNull()))
     lk = _lookups(lake)
     enriched = E.enrich_events(landed, lk.dictionary, lk.state_map, lk.names)
     accepted = enriched.where(F.col("motivo").isNull()).drop("motivo")
-    result = apply_upsert(read_silver(spark, layout, "municipio"), accepted)
+    result = apply_upsert(P.read_silver(spark, layout, "municipio"), accepted)
     report_path = layout.silver("relatorio_upsert")
-    write_partitions(result.report, report_path, (), mode="overwrite")
-    write_partitions(result.partitions, layout.silver("municipio"), L.SILVER_PARTITIONS["municipio"])
+    tables.write_partitions(result.report, report_path, (), mode="overwrite")
+    tables.write_partitions(result.partitions, layout.silver("municipio"), L.SILVER_PARTITIONS["municipio"])
     return spark.read.parquet(report_path)
 
 
 def silver_from_bronze(spark: SparkSession, root: str) -> DataFrame:
     """Land the tables in Bronze, then conform Silver from the newest Bronze
     snapshot of each table and year; one report row per Silver table."""
-    from targetlake.plans.pipeline import ingest_landing
-    from targetlake.plans.pipeline import silver_from_bronze as conform_from_bronze
-
     layout = _workspace(spark, "from-bronze")
-    ingest_landing(spark, root, layout, [t for t in L.LANDING_TABLES if t != "alunos"])
-    return conform_from_bronze(spark, layout)
+    P.ingest_landing(spark, root, layout, [t for t in L.LANDING_TABLES if t != "alunos"])
+    return P.silver_from_bronze(spark, layout)
 
 
 def quarantine_report(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild every Silver and Gold table, then count the rows each left out,
     per reason and year."""
-    from targetlake.plans.pipeline import full_backfill as backfill
-    from targetlake.plans.pipeline import quarantine_summary
-
     layout = _workspace(spark, "quarantine-report")
-    backfill(spark, root, layout)
-    return quarantine_summary(spark, layout)
+    P.full_backfill(spark, root, layout)
+    return P.quarantine_summary(spark, layout)

@@ -23,7 +23,6 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None) -> Spar
         .appName("targetlake")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", str(parts))
-        .config("spark.default.parallelism", str(parts))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
