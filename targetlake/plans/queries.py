@@ -408,7 +408,6 @@ def table_census(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _workspace(spark: SparkSession, label: str):
-
     return P.LakeLayout(new_workspace(spark, label))
 
 
@@ -591,7 +590,6 @@ def publish_catalog(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _lookups(lake: LiteracyLake):
-
     return J.Lookups(lake.table("dicionario"), lake.table("ibge_uf_map"), lake.table("ibge_municipios"))
 
 
@@ -608,13 +606,17 @@ def bronze_stream_landing(spark: SparkSession, root: str) -> DataFrame:
     return J.read_landed(spark, layout).select(*E.LANDED_COLUMNS)
 
 
-def _stream_upserts(spark: SparkSession, root: str, label: str, arrival_order=False, refresh_gold=False):
-
+def _stream_upserts(
+    spark: SparkSession, root: str, label: str, arrival_order=False, refresh_gold=False, with_silver=True
+):
+    """Land the staged events and run the upsert stream over them.  Queries that
+    only read the stream's quarantine or accepted events skip building Silver
+    first (their output does not depend on it)."""
     layout = _workspace(spark, label)
     lake = _lake(spark, root)
     if refresh_gold:
         P.full_backfill(spark, root, layout, lake.run_ts)
-    else:
+    elif with_silver:
         P.build_silver(lake, layout, ["municipio"])
     _land_staged_events(spark, root, layout)
     options = J.UpsertOptions(arrival_order=arrival_order, refresh_gold=refresh_gold)
@@ -624,14 +626,14 @@ def _stream_upserts(spark: SparkSession, root: str, label: str, arrival_order=Fa
 
 def stream_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Rejected staged events, one per staging object, with the first reason."""
-    layout, _ = _stream_upserts(spark, root, "quarantine")
+    layout, _ = _stream_upserts(spark, root, "quarantine", with_silver=False)
     both = J.read_quarantine(spark, layout, "landing").unionByName(J.read_quarantine(spark, layout, "upsert"))
     return J.first_reason(both)
 
 
 def stream_enrich(spark: SparkSession, root: str) -> DataFrame:
     """Accepted events with state, network label and municipality name."""
-    layout, _ = _stream_upserts(spark, root, "enrich")
+    layout, _ = _stream_upserts(spark, root, "enrich", with_silver=False)
     accepted = spark.read.parquet(layout.silver(J.ACCEPTED_EVENTS))
     return accepted.dropDuplicates(["ano", "evento_id"]).select(
         "ano", "evento_id", "id_municipio", "uf", "rede", "nome_municipio",

@@ -45,3 +45,12 @@ def test_pivot_pre_aggregates_before_the_shuffle(spark, sf001):
 def test_first_row_per_key_limits_before_the_shuffle(spark, sf001):
     text = formatted(Q.first_per_key(spark, sf001))
     assert "WindowGroupLimit" in text
+
+
+def test_year_filter_on_stored_tables_prunes_partitions(spark, sf001, tmp_path):
+    from targetlake.plans.pipeline import LakeLayout, build_silver, read_silver
+
+    layout = LakeLayout(str(tmp_path / "lake"))
+    build_silver(LiteracyLake(spark, sf001), layout, ["municipio"])
+    text = formatted(read_silver(spark, layout, "municipio", [2024]))
+    assert re.search(r"PartitionFilters: \[[^\]]*ano[^\]]*2024", text)
