@@ -188,3 +188,22 @@ def test_batch_upsert_equals_stream(spark, t, tmp_path):
     again = apply_upsert(result.partitions, accepted)
     assert {r["acao"] for r in again.report.collect()} == {"atualizado"}
     assert key(again.partitions) == key(result.partitions)
+
+
+def test_staged_json_files_land_once(spark, tmp_path):
+    from targetlake.streaming.jobs import staged_json_stream
+
+    staging = tmp_path / "staging"
+    staging.mkdir()
+    for key, text in EVENTS:
+        (staging / f"{key}.json").write_text(text, encoding="utf-8")
+    layout = LakeLayout(str(tmp_path / "lake"))
+    for _ in range(2):
+        run_landing(spark, staged_json_stream(spark, str(staging)), layout).awaitTermination()
+    landed = read_landed(spark, layout)
+    # e1 appears once as a file here; the truncated body and the body with no
+    # year are quarantined by their file path.
+    assert sorted(r["evento_id"] for r in landed.collect()) == ["e1", "e2", "e3", "e4", "e5", "e6"]
+    assert landed.where(F.col("evento_id") == "e2").first()["chave"].endswith("e2.json")
+    held = {r["chave"].rsplit("/", 1)[-1]: r["motivo"] for r in read_quarantine(spark, layout, "landing").collect()}
+    assert held == {"bad.json": "json_invalido", "e7.json": "sem_ano"}
