@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from targetlake.operators.conform import run_timestamp
 from targetlake.plans import literacy as L
+from targetlake.plans.schemas import LANDING_SCHEMAS
 from targetlake.sources.landing import Landing
 
 
@@ -31,7 +32,7 @@ class LiteracyLake:
         source: Callable[[str], DataFrame] | None = None,
     ):
         self.spark = spark
-        self.landing = Landing(spark, landing_root, fmt) if landing_root is not None else None
+        self.landing = Landing(spark, landing_root, fmt, LANDING_SCHEMAS) if landing_root is not None else None
         self.source = source
         self.run_ts = run_timestamp(run_ts)
 

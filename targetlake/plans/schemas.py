@@ -48,3 +48,43 @@ SILVER_SCHEMAS = {
     "meta_alfabetizacao_brasil": _schema(L.SILVER_META_BRASIL_COLUMNS),
 }
 GOLD_SCHEMAS = {name: _schema(cols, text_times=True) for name, cols in L.GOLD_COLUMNS.items()}
+
+
+def _ddl(text: str) -> T.StructType:
+    fields = []
+    for part in text.split(","):
+        name, dtype = part.split()
+        fields.append(T.StructField(name, {"int": T.IntegerType(), "bigint": T.LongType(), "double": T.DoubleType(),
+                                           "string": T.StringType(), "timestamp": T.TimestampType()}[dtype], True))
+    return T.StructType(fields)
+
+
+_LEVELS = ", ".join(f"proporcao_aluno_nivel_{i} double" for i in range(9))
+_TARGETS = ", ".join(f"meta_alfabetizacao_{y} double" for y in range(2024, 2031))
+
+# Declared types of the landing tables, used to read landing CSV without
+# inference (codes that look numeric stay as declared).
+LANDING_SCHEMAS = {
+    "municipio": _ddl(
+        "ano int, id_municipio string, serie int, rede int, taxa_alfabetizacao double, media_portugues double, " + _LEVELS
+    ),
+    "uf": _ddl("ano int, sigla_uf string, serie int, rede int, taxa_alfabetizacao double, media_portugues double, " + _LEVELS),
+    "meta_alfabetizacao_municipio": _ddl(
+        "ano int, id_municipio bigint, rede string, taxa_alfabetizacao double, percentual_participacao double, "
+        "nivel_alfabetizacao double, " + _TARGETS
+    ),
+    "meta_alfabetizacao_uf": _ddl(
+        "ano int, sigla_uf string, rede string, taxa_alfabetizacao double, percentual_participacao double, " + _TARGETS
+    ),
+    "meta_alfabetizacao_brasil": _ddl(
+        "ano int, rede string, taxa_alfabetizacao double, percentual_participacao double, " + _TARGETS
+    ),
+    "dicionario": _ddl("id_tabela string, nome_coluna string, chave string, valor string, cobertura_temporal string"),
+    "alunos": _ddl(
+        "id_aluno bigint, ano int, id_municipio bigint, id_escola bigint, rede int, serie int, sexo int, raca_cor int, "
+        "presenca int, proficiencia_lp double, nivel_proficiencia int, peso_aluno double"
+    ),
+    "ibge_uf_map": _ddl("ibge_code int, uf string"),
+    "ibge_municipios": _ddl("codigo_municipio bigint, nome_municipio string"),
+    "eventos_staging": _ddl("chave string, corpo string, recebido_em timestamp"),
+}

@@ -132,3 +132,18 @@ def test_upsert_never_lets_a_lower_ranked_event_win(spark):
         assert row["taxa_alfabetizacao"] == 90.0 and row["ultimo_evento_id"] == "e5"
     newer = spark.createDataFrame([("1100001", 2024, "Municipal", "AA", "Alfa", 2.0, t, "e6")], schema)
     assert apply_upsert(silver, newer).partitions.collect()[0]["taxa_alfabetizacao"] == 2.0
+
+
+def test_csv_landing_ingests_like_parquet(spark, sf0001, tmp_path):
+    from targetlake.plans import literacy as L
+    from targetlake.plans.pipeline import LakeLayout, ingest_landing
+
+    landing = tmp_path / "landing"
+    for table in L.LANDING_TABLES:
+        write_csv(spark.read.parquet(os.path.join(sf0001, f"{table}.parquet")), str(landing / f"{table}.csv"))
+    from_csv = {r["tabela"]: r for r in ingest_landing(spark, str(landing), LakeLayout(str(tmp_path / "a")), fmt="csv").collect()}
+    from_parquet = {r["tabela"]: r for r in ingest_landing(spark, sf0001, LakeLayout(str(tmp_path / "b"))).collect()}
+    assert all(r["status"] == "sucesso" for r in from_csv.values())
+    for table in L.LANDING_TABLES:
+        assert from_csv[table]["linhas"] == from_parquet[table]["linhas"]
+        assert from_csv[table]["anos"] == from_parquet[table]["anos"]
