@@ -68,8 +68,20 @@ class LiteracyLake:
     def silver_meta_brasil_conformed(self) -> L.Conformed:
         return L.silver_meta_brasil(self.table("meta_alfabetizacao_brasil"), self.run_ts)
 
+    def conformed(self, name: str) -> L.Conformed:
+        """The Silver table ``name`` as conformed, with the rows it leaves out."""
+        builders = {
+            "municipio": lambda: self.silver_municipio_conformed,
+            "uf": lambda: self.silver_uf_conformed,
+            "meta_alfabetizacao_municipio": lambda: self.silver_meta_municipio_conformed,
+            "meta_alfabetizacao_uf": lambda: self.silver_meta_uf_conformed,
+            "meta_alfabetizacao_brasil": lambda: self.silver_meta_brasil_conformed,
+        }
+        return builders[name]()
+
     def silver(self, name: str) -> DataFrame:
-        return getattr(self, f"silver_{name.replace('alfabetizacao_', '')}_conformed").accepted
+        """The accepted rows of the Silver table ``name``."""
+        return self.conformed(name).accepted
 
     # --- Gold, built from the lazily conformed Silver tables
     def gold_scorecard_municipal_conformed(self) -> L.Conformed:

@@ -92,10 +92,6 @@ def write_quarantine(df: DataFrame, layout: LakeLayout, layer: str, table: str)
 # ---------------------------------------------------------------- Silver
 
 
-def _silver_conformed(lake: LiteracyLake, table: str) -> L.Conformed:
-    return getattr(lake, f"silver_{table.replace('alfabetizacao_', '')}_conformed")
-
-
 def _each_table(fn, tables: Iterable[str], parallel: int) -> list:
     """Run ``fn(table)`` for independent tables, submitting up to ``parallel``
     Spark jobs at once (the cluster runs their tasks side by side); results
@@ -134,7 +130,7 @@ def build_silver(
     spark = lake.spark
 
     def one(table: str) -> tuple:
-        conformed = _silver_conformed(lake, table)
+        conformed = lake.conformed(table)
         annotated = conformed.annotated
         if years is not None:
             annotated = annotated.where(F.col("ano").isNull() | F.col("ano").isin(list(years)))

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from targetlake.plans import literacy as L
+from targetlake.plans.lake import LiteracyLake
 from targetlake.plans.pipeline import LakeLayout, build_silver, read_silver
 from targetlake.streaming import events as E
 from targetlake.streaming.jobs import (
@@ -88,23 +89,9 @@ def run_all(spark, t, root, files=1, max_files=None, arrival=False):
     return layout, lookups, stream
 
 
-class _Lake:
-    """A lake bound to in-memory test tables instead of a landing folder."""
-
-    def __init__(self, spark, tables):
-        self.spark = spark
-        self._t = tables
-        self.run_ts = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
-        self.silver_municipio_conformed = L.silver_municipio(
-            tables["municipio"], tables["dicionario"], tables["ibge_uf_map"], tables["ibge_municipios"], self.run_ts
-        )
-
-    def table(self, name):
-        return self._t[name]
-
-
 def _lake_from(spark, t):
-    return _Lake(spark, t)
+    """A lake over the in-memory test tables instead of a landing folder."""
+    return LiteracyLake(spark, None, dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc), source=lambda name: t[name])
 
 
 def silver_rows(spark, layout):
