@@ -54,3 +54,20 @@ def test_year_filter_on_stored_tables_prunes_partitions(spark, sf001, tmp_path):
     build_silver(LiteracyLake(spark, sf001), layout, ["municipio"])
     text = formatted(read_silver(spark, layout, "municipio", [2024]))
     assert re.search(r"PartitionFilters: \[[^\]]*ano[^\]]*2024", text)
+
+
+def test_upsert_reads_only_touched_partitions(spark, sf001, tmp_path):
+    from pyspark.sql import functions as F
+
+    from targetlake.plans.pipeline import LakeLayout, build_silver, read_silver
+    from targetlake.streaming import events as E
+    from targetlake.streaming.upsert import apply_upsert
+
+    lake = LiteracyLake(spark, sf001)
+    layout = LakeLayout(str(tmp_path / "lake"))
+    build_silver(lake, layout, ["municipio"])
+    landed = E.first_arrivals(E.parse_events(lake.table("eventos_staging")).where(F.col("motivo").isNull()))
+    enriched = E.enrich_events(landed, lake.table("dicionario"), lake.table("ibge_uf_map"), lake.table("ibge_municipios"))
+    accepted = enriched.where(F.col("motivo").isNull()).drop("motivo")
+    text = formatted(apply_upsert(read_silver(spark, layout, "municipio", [2024]), accepted).partitions)
+    assert re.search(r"PartitionFilters: \[[^\]]*\(ano#\d+ = 2024\)[^\]]*dynamicpruningexpression\(uf", text)
