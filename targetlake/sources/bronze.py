@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from targetlake.operators.conform import run_timestamp, stamp_lineage
-from targetlake.sources.tables import WriteStats, read_table, write_partitions
+from targetlake.sources.tables import WriteStats, read_table
 
 
 def new_ingest_id(run_ts: dt.datetime | None = None) -> str:
