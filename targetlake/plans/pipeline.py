@@ -284,7 +284,8 @@ def empty_year(spark: SparkSession, path: str, gold: str, year: int) -> None:
     inner = [f for f in schema.fields if f.name != "ano"]
     empty = spark.createDataFrame([], T.StructType(inner))
     parts = [p for p in L.GOLD_PARTITIONS[gold] if p != "ano"]
-    writer = empty.write.mode("overwrite").format("parquet")
+    # Static overwrite: in dynamic mode an empty write would replace nothing.
+    writer = empty.write.mode("overwrite").option("partitionOverwriteMode", "static").format("parquet")
     if parts:
         writer = writer.partitionBy(*parts)
     writer.save(os.path.join(path, f"ano={year}"))

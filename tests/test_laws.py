@@ -87,3 +87,22 @@ def test_any_split_into_batches_gives_the_same_table(spark, events, cut, data):
     at_once = apply(silver, ev)
     split = apply(apply(silver, order[:cut]), order[cut:])
     assert sorted(map(str, at_once.collect())) == sorted(map(str, split.collect()))
+
+
+def test_year_without_targets_empties_its_scorecard_but_keeps_gaps(spark, sf0001, tmp_path):
+    layout = LakeLayout(str(tmp_path / "lake"))
+    full_backfill(spark, sf0001, layout, T0)
+    assert read_gold(spark, layout, L.GOLD_SCORECARD_MUNICIPAL, [2024]).count() > 0
+    # The 2024 targets disappear from Silver (the table is rewritten without them).
+    kept = read_silver(spark, layout, "meta_alfabetizacao_municipio").where(F.col("ano") != 2024)
+    kept = spark.createDataFrame(kept.collect(), SILVER_SCHEMAS["meta_alfabetizacao_municipio"])
+    write_partitions(kept, layout.silver("meta_alfabetizacao_municipio"), ("ano",), mode="overwrite")
+    state_map = spark.read.parquet(os.path.join(sf0001, "ibge_uf_map.parquet"))
+    report = {(r["tabela"], r["ano"]): r["linhas"] for r in incremental_refresh(
+        spark, layout, state_map, [("meta_alfabetizacao_municipio", 2024), ("municipio", 2024)], T0
+    ).collect()}
+    assert report[(L.GOLD_SCORECARD_MUNICIPAL, 2024)] == 0
+    assert report[(L.GOLD_GAP_MUNICIPAL, 2024)] > 0
+    assert read_gold(spark, layout, L.GOLD_SCORECARD_MUNICIPAL, [2024]).count() == 0
+    assert read_gold(spark, layout, L.GOLD_SCORECARD_MUNICIPAL, [2023]).count() > 0
+    assert read_gold(spark, layout, L.GOLD_GAP_MUNICIPAL, [2024]).count() == report[(L.GOLD_GAP_MUNICIPAL, 2024)]
