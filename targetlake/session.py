@@ -9,6 +9,7 @@ executor never takes written state with it.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -42,21 +43,16 @@ def shared_root(spark: SparkSession) -> str:
     (tests, a laptop) gets a fresh folder under the system temp directory; a
     cluster session must name a shared folder, so that case is an error.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise ValueError(
-                "spark.checkpoint.dir must name a folder shared by all executors"
-            )
-        import tempfile
-
+        if not context.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir must name a folder shared by all executors")
         root = tempfile.mkdtemp(prefix="targetlake-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
+        # Without the setting, later calls find the folder Spark made below this one.
+        root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     return root.rstrip("/")
 
 
