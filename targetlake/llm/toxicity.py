@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import re
+import string
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -22,12 +23,12 @@ from pyspark.sql import functions as F
 PREFIXES = (3, 4, 5, 6)
 CHUNK = 32  # tokens in a training sequence
 CACHED_TOKENS = 400_000
-_EDGES = re.compile(r"^\W+|\W+$")
+_EDGES = string.punctuation + "\u00a1\u00bf\u00ab\u00bb\u2018\u2019\u201a\u201c\u201d\u201e\u2013\u2014\u2026"
 
 
 def features(token: str) -> list[str]:
     """The word itself and how it begins, in lower case and without outer punctuation."""
-    word = _EDGES.sub("", token.lower())
+    word = token.lower().strip(_EDGES)
     return ["=" + word, *[word[:n] for n in PREFIXES if len(word) > n]] if word else []
 
 
@@ -37,17 +38,16 @@ def toxic_features(texts: list[str], labels: list[int], least: float = 14.0, rat
     A feature's support is the number of different neighbourhoods it is seen in, so that
     copied passages count once.  Its support in clean documents must be ``ratio`` times
     rarer than in toxic ones, and the imbalance improbable by chance (``exp(-least)``)."""
-    seen: set[tuple[str, int]] = set()
-    support = (Counter(), Counter())
+    places: tuple[set, set] = (set(), set())
     for text, label in zip(texts, labels):
         tokens = text.split()
-        for before, token, after in zip(["", *tokens], tokens, [*tokens[1:], ""]):
+        places[label].update(zip(["", *tokens], tokens, [*tokens[1:], ""]))
+    total = [max(1, len(p)) for p in places]
+    support = (Counter(), Counter())
+    for label in (0, 1):
+        for token, n in Counter(token for _, token, _ in places[label]).items():
             for f in features(token):
-                place = (hash((f, before, after)), label)
-                if place not in seen:
-                    seen.add(place)
-                    support[label][f] += 1
-    total = [max(1, sum(1 for _, y in seen if y == label)) for label in (0, 1)]
+                support[label][f] += n
     share = total[1] / sum(total)
     found = set()
     for f, toxic in support[1].items():
@@ -100,7 +100,7 @@ class ToxicTagger:
         return out[::-1]
 
 
-def train(texts: list[str], labels: list[int], rounds: int = 80, rate: float = 0.3, decay: float = 1e-4) -> ToxicTagger:
+def train(texts: list[str], labels: list[int], rounds: int = 50, rate: float = 0.3, decay: float = 1e-4) -> ToxicTagger:
     """Fits the field by gradient ascent on the likelihood of the labelled tokens.
 
     Without toxic or without clean texts nothing can be told apart, and every score is 0."""
@@ -122,8 +122,8 @@ def train(texts: list[str], labels: list[int], rounds: int = 80, rate: float = 0
         for i in range(0, len(rows) - CHUNK + 1, CHUNK):
             part = np.array(rows[i : i + CHUNK], np.int32)
             toxic = part[:, 0] < len(names)
-            # Clean stretches look alike: every eighth is enough to learn the background.
-            if toxic.any() or len(chunks) < 64 or i // CHUNK % 8 == 0:
+            # Clean stretches look alike: every 32nd is enough to learn the background.
+            if toxic.any() or len(chunks) < 64 or i // CHUNK % 32 == 0:
                 chunks.append(part)
                 tags.append(toxic & bool(label))
     if not chunks:  # only short texts: one padded sequence each
@@ -172,7 +172,7 @@ def _expectations(toxic: np.ndarray, t: np.ndarray) -> tuple[np.ndarray, np.ndar
     return node[:, :, 1].T, joint
 
 
-def fit(labelled: DataFrame, text: str = "text", label: str = "toxic", per_class: int = 2000, seed: int = 17) -> ToxicTagger:
+def fit(labelled: DataFrame, text: str = "text", label: str = "toxic", per_class: int = 1000, seed: int = 17) -> ToxicTagger:
     """Trains on a bounded sample: of each class the ``per_class`` texts that come first by a
     seeded hash.  Equal texts count once; rows without a label or a text are left out."""
     rows = labelled.filter(F.col(label).isin(0, 1) & F.col(text).isNotNull()).select(F.col(text).alias("text"), F.col(label).alias("label"))
@@ -192,11 +192,14 @@ class _Evidence(dict):
     def __init__(self, tagger: ToxicTagger):
         super().__init__()
         self.tagger = tagger
+        # Most tokens begin like none of the features and need no further look.
+        self.heads = {f.removeprefix("=")[: PREFIXES[0]] for f in tagger.weights}
 
     def __missing__(self, token: str) -> float:
         if len(self) >= CACHED_TOKENS:
             self.clear()
-        self[token] = found = self.tagger.evidence(token)
+        near = token.lower().strip(_EDGES)[: PREFIXES[0]] in self.heads
+        self[token] = found = self.tagger.evidence(token) if near else 0.0
         return found
 
 
