@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from targetlake.llm import digests, mixing, packing, shingles, toxicity
 from targetlake.llm.common import stored, without
-from targetlake.llm.queries import vocabulary, with_labels
+from targetlake.llm.queries import learned_labels, vocabulary
 from targetlake.session import new_workspace
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leaves out documents with a toxic passage, by a tagger fitted to the labelled ones."""
-    return toxicity.drop_toxic(docs, toxicity.fit(with_labels(spark, docs, sf_dir)))
+    return toxicity.drop_toxic(docs, toxicity.fit(docs, learned_labels(spark, sf_dir)))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -34,14 +34,9 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def learning_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Labelled documents that may be learned from: one in five is held out."""
-    return with_labels(spark, _table(spark, root, "documents"), root)
-
-
-def with_labels(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    docs = docs.filter(~held_out("doc_id"))
-    return docs.join(_table(spark, root, "labels").select("doc_id", "toxic"), "doc_id").select("text", "toxic")
+def learned_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Labels that may be learned from: one document in five is held out."""
+    return _table(spark, root, "labels").filter(~held_out("doc_id"))
 
 
 def held_out(doc_id: str):
@@ -50,7 +45,8 @@ def held_out(doc_id: str):
 
 def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of every document, by a tagger that never saw the held-out ones."""
-    scored = toxicity.score(_table(spark, root, "documents"), toxicity.fit(learning_rows(spark, root)))
+    docs = _table(spark, root, "documents")
+    scored = toxicity.score(docs, toxicity.fit(docs, learned_labels(spark, root)))
     return scored.select(
         "doc_id", held_out("doc_id").alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "spans"
     )

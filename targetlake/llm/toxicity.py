@@ -172,18 +172,20 @@ def _expectations(toxic: np.ndarray, t: np.ndarray) -> tuple[np.ndarray, np.ndar
     return node[:, :, 1].T, joint
 
 
-def fit(labelled: DataFrame, text: str = "text", label: str = "toxic", per_class: int = 1000, seed: int = 17) -> ToxicTagger:
-    """Trains on a bounded sample: of each class the ``per_class`` texts that come first by a
-    seeded hash.  Equal texts count once; rows without a label or a text are left out."""
-    rows = labelled.filter(F.col(label).isin(0, 1) & F.col(text).isNotNull()).select(F.col(text).alias("text"), F.col(label).alias("label"))
-    order = F.xxhash64(F.lit(seed), "text")
-    texts, labels = [], []
-    for value in (0, 1):
-        ranked = rows.filter(F.col("label") == value).withColumn("order", order).dropDuplicates(["order"])
-        for row in ranked.orderBy("order").limit(per_class).collect():
-            texts.append(row.text)
-            labels.append(value)
-    return train(texts, labels)
+def fit(
+    docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "toxic", per_class: int = 1000, seed: int = 17
+) -> ToxicTagger:
+    """Trains on a bounded sample: of each class the ``per_class`` labelled ids that come first
+    by a seeded hash.  The sample is drawn from the labels, so only its texts are moved.
+    Equal texts count once; ids without a label or a text are left out."""
+    ids = labels.select(F.col(doc_id).alias("sampled"), F.col(label).alias("label")).distinct()
+    order = F.xxhash64(F.lit(seed), "sampled")
+    sample = [ids.filter(F.col("label") == value).orderBy(order, "sampled").limit(per_class) for value in (0, 1)]
+    # At most twice per_class ids, small enough to send to every task.
+    rows = docs.join(F.broadcast(sample[0].union(sample[1])), F.col(doc_id) == F.col("sampled")).select(F.col(text).alias("text"), "label")
+    labelled = {row.text: row.label for row in rows.collect() if row.text is not None}
+    texts = sorted(labelled)
+    return train(texts, [labelled[t] for t in texts])
 
 
 class _Evidence(dict):
