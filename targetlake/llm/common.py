@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -120,6 +122,68 @@ def text_slices(lengths: Iterable[int], limit: int = 1 << 23) -> list[tuple[int,
     return out + [(first, i + 1)] * (first <= i)
 
 
+# --- filters of a fixed size -------------------------------------------------------
+
+FILTER_BITS = 27  # 16 MB, whatever the corpus
+SEGMENT_BITS = 20  # slots one task gathers
+
+
+def by_part(part: np.ndarray, *values: np.ndarray) -> Iterator[tuple]:
+    """Part number and the values that belong to it."""
+    order = np.argsort(part, kind="stable")
+    part = part[order]
+    cuts = np.flatnonzero(np.diff(part)) + 1
+    values = [np.split(v[order], cuts) for v in values]
+    for i, number in enumerate(part[np.concatenate(([0], cuts))] if len(part) else []):
+        yield int(number), *(v[i] for v in values)
+
+
+def bitmap(found: DataFrame) -> np.ndarray:
+    """Packed bits of the slots in ``found`` (``segment``, ``slots`` as 32-bit integers).
+
+    Its size is fixed, so it can be sent to every task.  It never misses a slot that was
+    set; the fuller it gets, the more others pass too."""
+    size = 1 << SEGMENT_BITS
+
+    def gather(group: pd.DataFrame) -> pd.DataFrame:
+        bits = np.zeros(size, bool)
+        for slots in group.slots:
+            bits[np.frombuffer(slots, np.uint32) & np.uint32(size - 1)] = True
+        return pd.DataFrame({"segment": [group.segment.iloc[0]], "bits": [np.packbits(bits).tobytes()]})
+
+    out = np.zeros((1 << FILTER_BITS) // 8, np.uint8)
+    for row in found.groupBy("segment").applyInPandas(gather, "segment int, bits binary").collect():
+        out[row.segment * size // 8 : (row.segment + 1) * size // 8] = np.frombuffer(row.bits, np.uint8)
+    return out
+
+
+def in_bitmap(bits: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    return (bits[slots >> np.uint64(3)] >> (7 - (slots & np.uint64(7))).astype(np.uint8) & 1).astype(bool)
+
+
+def maybe_among(keys: DataFrame, key: Column) -> Column:
+    """True for rows whose ``key``, a hash, may be in the only column of ``keys``; to apply
+    before a join, so that most rows without a partner are not shuffled."""
+
+    def slots_of(values: np.ndarray) -> np.ndarray:
+        return values.view(np.uint64) & np.uint64((1 << FILTER_BITS) - 1)
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            slots = slots_of(batch.column(0).to_numpy())
+            found = [(s, v.astype(np.uint32).tobytes()) for s, v in by_part(slots >> np.uint64(SEGMENT_BITS), slots)]
+            segments, values = zip(*found) if found else ([], [])
+            yield pa.RecordBatch.from_arrays([pa.array(segments, pa.int32()), pa.array(values, pa.binary())], ["segment", "slots"])
+
+    bits = keys.sparkSession.sparkContext.broadcast(bitmap(keys.mapInArrow(spread, "segment int, slots binary")))
+
+    @F.pandas_udf("boolean")
+    def among(values: pd.Series) -> pd.Series:
+        return pd.Series(in_bitmap(bits.value, slots_of(values.to_numpy())))
+
+    return among(key)
+
+
 # --- linked groups --------------------------------------------------------------
 
 

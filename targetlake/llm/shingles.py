@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from targetlake.llm.common import components, merge, mixed, stored, text_key, text_slices, window_hashes, word_hashes
+from targetlake.llm.common import components, maybe_among, merge, mixed, stored, text_key, text_slices, window_hashes, word_hashes
 
 PLACES = 64  # values in a signature
 SHARED = 2.0  # chosen places at a node that a pair at the threshold shares, on average
@@ -241,6 +241,26 @@ def buckets(nodes: DataFrame, least: float) -> DataFrame:
     return found.join(once, "path", "left_semi").select("path", "node").distinct()
 
 
+def alike_groups(members: DataFrame, nodes: DataFrame, least: float) -> DataFrame:
+    """``node``, ``label`` of texts connected by similar signatures in some bucket.
+
+    First each text is compared in one of its buckets only, the one with the least path,
+    which texts with most buckets in common share.  Buckets whose texts are all connected
+    by then have nothing to add; the others are compared in full."""
+    edges = _alike_edges(members.groupBy("node").agg(F.min("path").alias("path")), nodes, least)
+    first = components(edges)
+    labelled = members.join(first, "node", "left").select("path", F.coalesce("label", "node").alias("label"))
+    open_buckets = labelled.groupBy("path").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low <> high")
+    rest = members.join(stored(open_buckets.select("path"), "open-buckets"), "path", "left_semi")
+    return components(edges.union(_alike_edges(rest, nodes, least)))
+
+
+def _alike_edges(members: DataFrame, nodes: DataFrame, least: float) -> DataFrame:
+    rows = stored(members.join(nodes, "node").select("path", "node", "signature"), "bucket-members")
+    found = in_tiles(rows, "path").mapInArrow(_compare_tiles(_alike(least), False), "node long, links long, root long")
+    return stored(found.filter("node <> root").select(F.col("node").alias("a"), F.col("root").alias("b")).distinct(), "alike")
+
+
 def link_texts(
     docs: DataFrame, doc_id: str = "doc_id", text: str = "text", least: float = 0.8, size: int = 5, recall: float = 0.9999
 ) -> DataFrame:
@@ -256,16 +276,14 @@ def link_texts(
         F.first("signature").alias("signature"), F.first("paths").alias("paths"),
     )
     nodes = stored(nodes, "texts")
-    members = buckets(nodes.select("node", "signature", "paths"), least).join(nodes.select("node", "signature"), "node")
-    alike = in_tiles(stored(members.select("path", "node", "signature"), "bucket-members"), "path")
-    alike = stored(alike.mapInArrow(_compare_tiles(_alike(least), False), "node long, links long, root long"), "alike")
-    candidates = components(alike.filter("node <> root").select(F.col("node").alias("a"), F.col("root").alias("b")))
+    members = stored(buckets(nodes.select("node", "signature", "paths"), least), "members")
+    candidates = alike_groups(members, nodes.select("node", "signature"), least)
 
     wanted = candidates.join(nodes, "node").select("node", "label", "copies", F.col("text_of.id").alias("id"), F.col("text_of.key").alias("key"))
-    wanted = stored(wanted, "candidates").alias("w")
-    texts = docs.select(F.col(doc_id).alias("id"), text_key(text).alias("key"), F.col(text).alias("text")).alias("t")
+    wanted = stored(wanted, "candidates")
+    texts = docs.filter(maybe_among(wanted.select("key"), text_key(text))).select(F.col(doc_id).alias("id"), text_key(text).alias("key"), F.col(text).alias("text")).alias("t")
     same = F.col("t.id").eqNullSafe(F.col("w.id")) & (F.col("t.key") == F.col("w.key"))
-    full = texts.join(wanted, same).select("label", "node", "copies", "text").dropDuplicates(["node"])
+    full = texts.join(wanted.alias("w"), same).select("label", "node", "copies", "text").dropDuplicates(["node"])
     exact = in_tiles(stored(full, "candidate-texts"), "label").mapInArrow(_compare_tiles(_jaccard(least, size), True), "node long, links long, root long")
     exact = stored(exact, "links")
 

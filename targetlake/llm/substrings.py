@@ -17,11 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from targetlake.llm.common import mixed, stored, text_slices, window_hashes, word_hashes
+from targetlake.llm.common import FILTER_BITS, SEGMENT_BITS, bitmap, by_part, in_bitmap, mixed, stored, text_slices, window_hashes, word_hashes
 
 PART_BYTES = 1 << 25  # text whose hashes one task compares
-ANCHOR_BITS = 27  # size of the filter of anchors hit: 16 MB, whatever the corpus
-SEGMENT_BITS = 20
 
 
 def _starts(bounds: np.ndarray, size: int) -> np.ndarray:
@@ -35,16 +33,6 @@ def _starts(bounds: np.ndarray, size: int) -> np.ndarray:
     return np.arange(lengths.sum()) + shift
 
 
-def _by_part(part: np.ndarray, *values: np.ndarray) -> Iterator[tuple]:
-    """Part number and the values that belong to it."""
-    order = np.argsort(part, kind="stable")
-    part = part[order]
-    cuts = np.flatnonzero(np.diff(part)) + 1
-    values = [np.split(v[order], cuts) for v in values]
-    for i, number in enumerate(part[np.concatenate(([0], cuts))] if len(part) else []):
-        yield int(number), *(v[i] for v in values)
-
-
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, list[str]]]:
     """Keys and texts in slices of bounded size."""
     for batch in batches:
@@ -69,7 +57,7 @@ def _anchors(words: np.ndarray, bounds: np.ndarray, block: int, parts: int) -> t
 
 def _slot(part: np.ndarray | int, rest: np.ndarray) -> np.ndarray:
     """Place of an anchor in the filter."""
-    return mixed((np.uint64(part) << np.uint64(32)) ^ rest.astype(np.uint64)) & np.uint64((1 << ANCHOR_BITS) - 1)
+    return mixed((np.uint64(part) << np.uint64(32)) ^ rest.astype(np.uint64)) & np.uint64((1 << FILTER_BITS) - 1)
 
 
 def anchors_hit(rows: DataFrame, block: int, parts: int) -> np.ndarray:
@@ -82,7 +70,7 @@ def anchors_hit(rows: DataFrame, block: int, parts: int) -> np.ndarray:
         for _, texts in _texts(batches):
             _, part, rest, indexed = _anchors(*word_hashes(texts), block, parts)
             out = []
-            for number, probed, is_block in _by_part(part, rest, indexed):
+            for number, probed, is_block in by_part(part, rest, indexed):
                 values, counts = np.unique(probed, return_counts=True)
                 # Twice is as good as any number of times.
                 sent = np.concatenate((values, values[counts > 1]))
@@ -93,22 +81,12 @@ def anchors_hit(rows: DataFrame, block: int, parts: int) -> np.ndarray:
         values, counts = np.unique(np.frombuffer(b"".join(group.probes), np.uint32), return_counts=True)
         blocks = np.unique(np.frombuffer(b"".join(group.blocks), np.uint32))
         slots = _slot(int(group.part.iloc[0]), np.intersect1d(values[counts > 1], blocks, assume_unique=True))
-        found = [(s, v.astype(np.uint32).tobytes()) for s, v in _by_part(slots >> np.uint64(SEGMENT_BITS), slots)]
+        found = [(s, v.astype(np.uint32).tobytes()) for s, v in by_part(slots >> np.uint64(SEGMENT_BITS), slots)]
         return pd.DataFrame(found, columns=["segment", "slots"])
 
-    def segment(group: pd.DataFrame) -> pd.DataFrame:
-        bits = np.zeros(1 << SEGMENT_BITS, bool)
-        for slots in group.slots:
-            bits[np.frombuffer(slots, np.uint32) & np.uint32((1 << SEGMENT_BITS) - 1)] = True
-        return pd.DataFrame({"segment": [group.segment.iloc[0]], "bits": [np.packbits(bits).tobytes()]})
-
     probed = rows.mapInArrow(probes, "part int, blocks binary, probes binary")
     found = probed.groupBy("part").applyInPandas(hits, "segment int, slots binary")
-    bitmap = np.zeros((1 << ANCHOR_BITS) // 8, np.uint8)
-    width = (1 << SEGMENT_BITS) // 8
-    for row in found.groupBy("segment").applyInPandas(segment, "segment int, bits binary").collect():
-        bitmap[row.segment * width : (row.segment + 1) * width] = np.frombuffer(row.bits, np.uint8)
-    return bitmap
+    return bitmap(found)
 
 
 def repeated_runs(rows: DataFrame, length: int, block: int, parts: int) -> DataFrame:
@@ -121,14 +99,14 @@ def repeated_runs(rows: DataFrame, length: int, block: int, parts: int) -> DataF
             at, part, rest, indexed = _anchors(words, bounds, block, parts)
             slots = _slot(part[indexed], rest[indexed])
             anchored = np.zeros(len(words) + block, bool)
-            anchored[at[indexed]] = hit.value[slots >> np.uint64(3)] >> (7 - (slots & np.uint64(7))).astype(np.uint8) & 1
+            anchored[at[indexed]] = in_bitmap(hit.value, slots)
             runs = _starts(bounds, length)
             text = np.searchsorted(bounds, runs, "right") - 1
             runs = runs[anchored[bounds[text] - (bounds[text] - runs) // block * block]]
             h = window_hashes(words, length)[runs] if len(runs) else np.zeros(0, np.uint64)
             # Which text and word a run is at stays here, under the name of this slice.
             name = int(mixed(np.array([keys.astype(np.uint64).sum() + np.uint64(len(keys))], np.uint64)).view(np.int64)[0])
-            out = [(n, name, a.tobytes(), b.tobytes()) for n, a, b in _by_part((h >> np.uint64(7)) % np.uint64(parts), h, runs.astype(np.uint32))]
+            out = [(n, name, a.tobytes(), b.tobytes()) for n, a, b in by_part((h >> np.uint64(7)) % np.uint64(parts), h, runs.astype(np.uint32))]
             if out:
                 out.append((-1 - abs(name) % parts, name, keys.tobytes(), bounds.tobytes()))
             yield _batch(out, ["part", "slice", "a", "b"], [pa.int32(), pa.int64(), pa.binary(), pa.binary()])
@@ -151,7 +129,7 @@ def repeated_runs(rows: DataFrame, length: int, block: int, parts: int) -> DataF
         keys, bounds = (np.frombuffer(group[c][named].iloc[0], np.int64) for c in "ab")
         runs = np.sort(np.frombuffer(b"".join(group.b[~named]), np.uint32).astype(np.int64))
         text = np.searchsorted(bounds, runs, "right") - 1
-        found = [(keys[t], r.astype(np.uint32).tobytes()) for t, r in _by_part(text, runs - bounds[text])]
+        found = [(keys[t], r.astype(np.uint32).tobytes()) for t, r in by_part(text, runs - bounds[text])]
         return pd.DataFrame(found, columns=["key", "starts"])
 
     sent = rows.mapInArrow(candidates, "part int, slice long, a binary, b binary")
