@@ -114,15 +114,16 @@ def build_silver(
     layout: LakeLayout,
     tables: Iterable[str] = L.SILVER_TABLES,
     years: Sequence[int] | None = None,
-    replace_national: bool = False,
+    replace: bool = False,
     parallel: int = 4,
 ) -> list[tuple]:
     """Conform and store Silver tables; quarantine what is left out.
 
     Partitioned tables are written with dynamic partition overwrite (only the
     rebuilt partitions change).  The national table is unpartitioned: the
-    years of the new load replace their rows and other years stay, unless
-    ``replace_national`` starts it from empty.  Tables are independent, so
+    years of the new load replace their rows and other years stay.  With
+    ``replace`` every table starts from empty, so partitions that the new rows
+    do not produce are gone afterwards.  Tables are independent, so
     their jobs are submitted side by side.  Returns report rows
     ``(camada, tabela, linhas, particoes, quarentena)``.
     """
@@ -141,8 +142,8 @@ def build_silver(
             accepted = split.accepted
             parts = L.SILVER_PARTITIONS[table]
             if parts:
-                stats = write_partitions(accepted, layout.silver(table), parts)
-            elif replace_national:
+                stats = write_partitions(accepted, layout.silver(table), parts, mode="overwrite" if replace else "dynamic")
+            elif replace:
                 stats = write_partitions(
                     accepted.orderBy(F.col("ano").asc_nulls_last()), layout.silver(table), (), mode="overwrite"
                 )
@@ -193,11 +194,12 @@ def build_gold(
     years: Sequence[int] | None = None,
     run_ts: dt.datetime | None = None,
     parallel: int = 4,
+    replace: bool = False,
 ) -> list[tuple]:
     """Build and store Gold tables from stored Silver, for some years or all.
 
-    Partitioned tables use dynamic partition overwrite; the national scorecard
-    is rewritten whole.  Rows left out (no year, unmapped state) are counted
+    Partitioned tables use dynamic partition overwrite, or start from empty with
+    ``replace``; the national scorecard is rewritten whole.  Rows left out (no year, unmapped state) are counted
     and quarantined.  Gold tables are independent of each other, so their jobs
     are submitted side by side.
     """
@@ -210,7 +212,7 @@ def build_gold(
         if table in (L.GOLD_SCORECARD_MUNICIPAL, L.GOLD_SCORECARD_UF):
             held = write_quarantine(built.quarantined, layout, "gold", table)
         if parts:
-            stats = write_partitions(built.accepted, layout.gold(table), parts)
+            stats = write_partitions(built.accepted, layout.gold(table), parts, mode="overwrite" if replace else "dynamic")
         else:
             stats = write_partitions(built.accepted, layout.gold(table), (), mode="overwrite")
         return ("gold", table, stats.rows, stats.partitions, held)
@@ -227,11 +229,12 @@ def full_backfill(
     """Rebuild the five Silver and five Gold tables for every year.
 
     Pupil microdata, the dictionary and the crosswalks never reach Silver
-    output.  Streamed values in Silver are replaced by batch values.
+    output.  Streamed values in Silver are replaced by batch values, also where
+    only an event had created a partition.
     """
     lake = LiteracyLake(spark, landing_root, run_ts)
-    report = build_silver(lake, layout, replace_national=True)
-    report += build_gold(spark, layout, lake.table("ibge_uf_map"), run_ts=lake.run_ts)
+    report = build_silver(lake, layout, replace=True)
+    report += build_gold(spark, layout, lake.table("ibge_uf_map"), run_ts=lake.run_ts, replace=True)
     return spark.createDataFrame(report, REPORT_SCHEMA)
 
 
@@ -262,14 +265,7 @@ def incremental_refresh(
             built = gold_frames(spark, layout, gold, None, run_ts, state_map).accepted
             stats = write_partitions(built, layout.gold(gold), (), mode="overwrite")
             return [(gold, None, stats.rows)]
-        built = gold_frames(spark, layout, gold, years, run_ts, state_map).accepted
-        per_year_metrics = {f"y{y}": F.count_if(F.col("ano") == F.lit(y)) for y in years}
-        stats = write_partitions(built, layout.gold(gold), L.GOLD_PARTITIONS[gold], extra_metrics=per_year_metrics)
-        per_year = {y: int(stats.extra.get(f"y{y}", 0) or 0) for y in years}
-        for y in years:
-            if not per_year[y]:
-                empty_year(spark, layout.gold(gold), gold, y)
-        return [(gold, y, per_year[y]) for y in years]
+        return [(gold, year, replace_year(spark, layout, gold, year, run_ts, state_map)) for year in years]
 
     # The dependent Gold tables are independent of each other.
     rebuilt = _each_table(one, [g for g in L.GOLD_TABLES if g in wanted], parallel)
@@ -277,18 +273,17 @@ def incremental_refresh(
     return spark.createDataFrame(rows, "tabela string, ano int, linhas bigint")
 
 
-def empty_year(spark: SparkSession, path: str, gold: str, year: int) -> None:
-    """Replace one stored year of a Gold table by no rows (Spark overwrite of
-    that year's partition folder)."""
-    schema = GOLD_SCHEMAS[gold]
-    inner = [f for f in schema.fields if f.name != "ano"]
-    empty = spark.createDataFrame([], T.StructType(inner))
-    parts = [p for p in L.GOLD_PARTITIONS[gold] if p != "ano"]
-    # Static overwrite: in dynamic mode an empty write would replace nothing.
-    writer = empty.write.mode("overwrite").option("partitionOverwriteMode", "static").format("parquet")
-    if parts:
-        writer = writer.partitionBy(*parts)
-    writer.save(os.path.join(path, f"ano={year}"))
+def replace_year(
+    spark: SparkSession, layout: LakeLayout, gold: str, year: int, run_ts: dt.datetime, state_map: DataFrame
+) -> int:
+    """Rebuild one year of a partitioned Gold table and return its rows.
+
+    The year's folder is overwritten whole, so states that the new rows no
+    longer hold disappear, and a year without rows is left empty.
+    """
+    built = gold_frames(spark, layout, gold, [year], run_ts, state_map).accepted.where(F.col("ano") == year).drop("ano")
+    inner = [p for p in L.GOLD_PARTITIONS[gold] if p != "ano"]
+    return write_partitions(built, os.path.join(layout.gold(gold), f"ano={year}"), inner, mode="overwrite").rows
 
 
 # ---------------------------------------------------------------- Bronze batch
@@ -319,7 +314,7 @@ def ingest_landing(
             report.append((table, "sucesso", stats.rows, stats.extra["periods"], None))
         except Exception as e:
             # A failing table is reported; the others are still ingested.
-            report.append((table, "erro", None, None, f"{type(e).__name__}: {e}"[:1000]))
+            report.append((table, "erro", None, None, f"{type(e).__name__}: {e}"))
     return spark.createDataFrame(report, "tabela string, status string, linhas bigint, anos array<int>, erro string")
 
 
@@ -342,7 +337,7 @@ def silver_from_bronze(
 ) -> DataFrame:
     """Conform the five Silver tables from the newest Bronze snapshots."""
     lake = LiteracyLake(spark, None, run_ts, source=bronze_source(spark, layout))
-    return spark.createDataFrame(build_silver(lake, layout, replace_national=True), REPORT_SCHEMA)
+    return spark.createDataFrame(build_silver(lake, layout, replace=True), REPORT_SCHEMA)
 
 
 def quarantine_summary(spark: SparkSession, layout: LakeLayout) -> DataFrame:

@@ -413,7 +413,7 @@ def _workspace(spark: SparkSession, label: str):
 
 def _silver_query(spark: SparkSession, root: str, table: str) -> DataFrame:
     layout = _workspace(spark, f"silver-{table}")
-    P.build_silver(_lake(spark, root), layout, [table], replace_national=False)
+    P.build_silver(_lake(spark, root), layout, [table], replace=False)
     return P.read_silver(spark, layout, table)
 
 
@@ -454,7 +454,7 @@ GOLD_INPUTS = {
 def _gold_query(spark: SparkSession, root: str, gold: str) -> DataFrame:
     layout = _workspace(spark, f"gold-{gold}")
     lake = _lake(spark, root)
-    P.build_silver(lake, layout, GOLD_INPUTS[gold], replace_national=True)
+    P.build_silver(lake, layout, GOLD_INPUTS[gold], replace=True)
     P.build_gold(spark, layout, lake.table("ibge_uf_map"), [gold], run_ts=lake.run_ts)
     return P.read_gold(spark, layout, gold)
 
@@ -506,7 +506,7 @@ def incremental_refresh(spark: SparkSession, root: str) -> DataFrame:
 def available_periods(spark: SparkSession, root: str) -> DataFrame:
     """Years present in each stored Silver table."""
     layout = _workspace(spark, "periods")
-    P.build_silver(_lake(spark, root), layout, replace_national=True)
+    P.build_silver(_lake(spark, root), layout, replace=True)
     parts = [
         tables.available_periods(P.read_silver(spark, layout, t)).select(F.lit(t).alias("tabela"), F.col("ano").cast("int"))
         for t in L.SILVER_TABLES
@@ -595,7 +595,8 @@ def _lookups(lake: LiteracyLake):
 
 def _land_staged_events(spark: SparkSession, root: str, layout) -> None:
     """Drain the staging table through the landing stream into Bronze."""
-    staged = J.staging_table_stream(spark, root, glob=f"{L.EVENT_STAGING_TABLE}.parquet")
+    # As a pattern, the path may name one file or a folder of parts; a plain one must be a folder.
+    staged = J.staging_table_stream(spark, f"{root}/{L.EVENT_STAGING_TABLE}.parque[t]")
     J.run_landing(spark, staged, layout).awaitTermination()
 
 

@@ -62,4 +62,4 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     data = df.coalesce(1) if single_file else df
     data.write.mode("overwrite").options(**{k: v for k, v in CSV_OPTIONS.items() if k != "multiLine"}).option(
         "nanValue", "NaN"
-    ).csv(path)
+    ).options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
