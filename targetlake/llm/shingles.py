@@ -25,7 +25,8 @@ PLACES = 64  # values in a signature
 SHARED = 2.0  # chosen places at a node that a pair at the threshold shares, on average
 BUCKET = 256  # texts a bucket may hold before it is split
 DEPTH = 3  # splits; what is still large then is compared in tiles
-TILE = 1000  # texts in a tile
+TEXT_TILE = 1000  # texts in a tile
+SIGNATURE_TILE = 4000  # signatures in a tile, 1 MB
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _FACTORS = mixed(np.arange(1, PLACES + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -90,11 +91,11 @@ def groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.Table]:
         yield held
 
 
-def in_tiles(rows: DataFrame, group: str) -> DataFrame:
+def in_tiles(rows: DataFrame, group: str, size: int) -> DataFrame:
     """Each row with every pair of tiles of its group that its own tile is in: ``group``, ``i``,
-    ``j``, ``tile`` and the row's other columns, sorted by pair.  A group of up to `TILE`
+    ``j``, ``tile`` and the row's other columns, sorted by pair.  A group of up to ``size``
     rows is one tile; a larger one is compared by many tasks."""
-    sizes = stored(rows.groupBy(group).agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles")), "group-sizes")
+    sizes = stored(rows.groupBy(group).agg(F.ceil(F.count("*") / size).cast("int").alias("tiles")), "group-sizes")
     others = [c for c in rows.columns if c != group]
     dealt = rows.join(sizes, group).withColumn("tile", F.pmod(F.xxhash64("node"), F.col("tiles")).cast("int"))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
@@ -257,7 +258,7 @@ def alike_groups(members: DataFrame, nodes: DataFrame, least: float) -> DataFram
 
 def _alike_edges(members: DataFrame, nodes: DataFrame, least: float) -> DataFrame:
     rows = stored(members.join(nodes, "node").select("path", "node", "signature"), "bucket-members")
-    found = in_tiles(rows, "path").mapInArrow(_compare_tiles(_alike(least), False), "node long, links long, root long")
+    found = in_tiles(rows, "path", SIGNATURE_TILE).mapInArrow(_compare_tiles(_alike(least), False), "node long, links long, root long")
     return stored(found.filter("node <> root").select(F.col("node").alias("a"), F.col("root").alias("b")).distinct(), "alike")
 
 
@@ -284,7 +285,7 @@ def link_texts(
     texts = docs.filter(maybe_among(wanted.select("key"), text_key(text))).select(F.col(doc_id).alias("id"), text_key(text).alias("key"), F.col(text).alias("text")).alias("t")
     same = F.col("t.id").eqNullSafe(F.col("w.id")) & (F.col("t.key") == F.col("w.key"))
     full = texts.join(wanted.alias("w"), same).select("label", "node", "copies", "text").dropDuplicates(["node"])
-    exact = in_tiles(stored(full, "candidate-texts"), "label").mapInArrow(_compare_tiles(_jaccard(least, size), True), "node long, links long, root long")
+    exact = in_tiles(stored(full, "candidate-texts"), "label", TEXT_TILE).mapInArrow(_compare_tiles(_jaccard(least, size), True), "node long, links long, root long")
     exact = stored(exact, "links")
 
     labels = components(exact.filter("node <> root").select(F.col("node").alias("a"), F.col("root").alias("b")))
