@@ -47,18 +47,13 @@ def long_report(
     ``labels`` maps each aggregate column to the label values of its output
     row.  The result is a small, fixed number of rows per aggregate.
     """
-    parts = []
-    for col, vals in labels.items():
-        parts.append(
-            row.select(
-                *[F.lit(v).cast("string").alias(n) for n, v in zip(label_names, vals)],
-                F.col(col).cast("bigint").alias(value),
-            )
+    found = [
+        F.struct(
+            *[F.lit(v).cast("string").alias(n) for n, v in zip(label_names, vals)], F.col(col).cast("bigint").alias(value)
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        for col, vals in labels.items()
+    ]
+    return row.select(F.inline(F.array(*found)))
 
 
 def duplicates_report(tables: Mapping[str, tuple[DataFrame, Sequence[str]]]) -> DataFrame:

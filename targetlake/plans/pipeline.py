@@ -84,10 +84,13 @@ def read_gold(spark: SparkSession, layout: LakeLayout, table: str, years: Sequen
     return read_optional(spark, layout.gold(table), GOLD_SCHEMAS[table], years)
 
 
-def write_quarantine(df: DataFrame, layout: LakeLayout, layer: str, table: str) -> int:
-    """Append left-out rows (with their ``_motivo``) to the quarantine table."""
-    stats = write_partitions(df.withColumn("_tabela", F.lit(table)), layout.quarantine(layer, table), (), mode="append")
-    return stats.rows
+def write_quarantine(df: DataFrame, layout: LakeLayout, layer: str, table: str, whole: bool) -> int:
+    """Store left-out rows (with their ``_motivo``) in the quarantine table and count them.
+
+    A build of the ``whole`` table replaces what earlier builds left out; a build of some
+    years adds to it."""
+    held = df.withColumn("_tabela", F.lit(table))
+    return write_partitions(held, layout.quarantine(layer, table), (), mode="overwrite" if whole else "append").rows
 
 
 # ---------------------------------------------------------------- Silver
@@ -138,7 +141,7 @@ def build_silver(
         annotated = annotated.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             split = L.split_conformed(annotated, conformed.accepted.columns)
-            held = write_quarantine(split.quarantined, layout, "silver", table)
+            held = write_quarantine(split.quarantined, layout, "silver", table, years is None)
             accepted = split.accepted
             parts = L.SILVER_PARTITIONS[table]
             if parts:
@@ -210,7 +213,7 @@ def build_gold(
         parts = L.GOLD_PARTITIONS[table]
         held = 0
         if table in (L.GOLD_SCORECARD_MUNICIPAL, L.GOLD_SCORECARD_UF):
-            held = write_quarantine(built.quarantined, layout, "gold", table)
+            held = write_quarantine(built.quarantined, layout, "gold", table, years is None)
         if parts:
             stats = write_partitions(built.accepted, layout.gold(table), parts, mode="overwrite" if replace else "dynamic")
         else:
@@ -371,17 +374,13 @@ def quarantine_summary(spark: SparkSession, layout: LakeLayout) -> DataFrame:
 # ---------------------------------------------------------------- quality
 
 
-def quality_checks(silver: Mapping[str, DataFrame], cache: bool = True) -> DataFrame:
+def quality_checks(silver: Mapping[str, DataFrame]) -> DataFrame:
     """Duplicate, NULL, decoding and two-way integrity checks over Silver.
 
     Rows ``(verificacao, tabela, assunto, valor)``.  The duplicate, NULL and
-    decoding checks of one table are fused into one aggregate over it.  With
-    ``cache`` each table is persisted, so it is read once although both its
-    own aggregate and an integrity check use it; the caller may unpersist the
-    inputs once the report is computed.
+    decoding checks of one table are fused into one aggregate over it; an integrity
+    check reads only the keys of its two tables.  Nothing is cached.
     """
-    if cache:
-        silver = {name: df.persist(StorageLevel.MEMORY_AND_DISK) for name, df in silver.items()}
     parts = []
     for name, df in silver.items():
         aggs = [quality.duplicate_rows(df, SILVER_DUPLICATE_KEYS[name]).alias("__dup")]

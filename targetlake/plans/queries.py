@@ -368,6 +368,13 @@ def quality_report(spark: SparkSession, root: str) -> DataFrame:
     return P.quality_checks({n: lake.silver(n) for n in L.SILVER_TABLES})
 
 
+def stored_quality_audit(spark: SparkSession, root: str) -> DataFrame:
+    """The same checks over Silver as it is stored, after every staged correction was
+    streamed into it."""
+    layout, _ = _stream_upserts(spark, root, "stored-audit", silver=L.SILVER_TABLES)
+    return P.quality_checks({n: P.read_silver(spark, layout, n) for n in L.SILVER_TABLES})
+
+
 # ------------------------------------------------------------ Gold and reports
 
 
@@ -608,17 +615,17 @@ def bronze_stream_landing(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _stream_upserts(
-    spark: SparkSession, root: str, label: str, arrival_order=False, refresh_gold=False, with_silver=True
+    spark: SparkSession, root: str, label: str, arrival_order=False, refresh_gold=False, silver=("municipio",)
 ):
-    """Land the staged events and run the upsert stream over them.  Queries that
-    only read the stream's quarantine or accepted events skip building Silver
-    first (their output does not depend on it)."""
+    """Build the given Silver tables, land the staged events and run the upsert stream
+    over them.  Queries that only read the stream's quarantine or accepted events need
+    no Silver table."""
     layout = _workspace(spark, label)
     lake = _lake(spark, root)
     if refresh_gold:
         P.full_backfill(spark, root, layout, lake.run_ts)
-    elif with_silver:
-        P.build_silver(lake, layout, ["municipio"])
+    else:
+        P.build_silver(lake, layout, silver)
     _land_staged_events(spark, root, layout)
     options = J.UpsertOptions(arrival_order=arrival_order, refresh_gold=refresh_gold)
     J.run_upserts(spark, layout, _lookups(lake), options).awaitTermination()
@@ -627,16 +634,16 @@ def _stream_upserts(
 
 def stream_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Rejected staged events, one per staging object, with the first reason."""
-    layout, _ = _stream_upserts(spark, root, "quarantine", with_silver=False)
+    layout, _ = _stream_upserts(spark, root, "quarantine", silver=())
     both = J.read_quarantine(spark, layout, "landing").unionByName(J.read_quarantine(spark, layout, "upsert"))
     return J.first_reason(both)
 
 
 def stream_enrich(spark: SparkSession, root: str) -> DataFrame:
     """Accepted events with state, network label and municipality name."""
-    layout, _ = _stream_upserts(spark, root, "enrich", with_silver=False)
+    layout, _ = _stream_upserts(spark, root, "enrich", silver=())
     accepted = spark.read.parquet(layout.silver(J.ACCEPTED_EVENTS))
-    return accepted.dropDuplicates(["ano", "evento_id"]).select(
+    return accepted.select(
         "ano", "evento_id", "id_municipio", "uf", "rede", "nome_municipio",
         "taxa_alfabetizacao_atualizada", "timestamp_evento",
     )

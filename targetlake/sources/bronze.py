@@ -10,11 +10,11 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from targetlake.operators.conform import run_timestamp, stamp_lineage
-from targetlake.sources.tables import WriteStats, read_table
+from targetlake.sources.tables import WriteStats
 
 
 def new_ingest_id(run_ts: dt.datetime | None = None) -> str:
@@ -57,23 +57,19 @@ def append_snapshot(
     return WriteStats(rows=int(got.get("rows", 0) or 0), partitions=0, extra={"periods": periods})
 
 
-def read_snapshots(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """Every snapshot of a Bronze table (raises if there is none)."""
-    return read_table(spark, path, schema)
-
-
 def latest_snapshot(snapshots: DataFrame, period: str = "ano") -> DataFrame:
     """Per period (NULL being one value), the whole snapshot with the greatest
     ``ingest_id`` that holds that period.
 
     Rows deleted by a later load disappear, because the newer snapshot is taken
-    whole; a period missing from a newer load keeps its older snapshot.  Only
-    the partition columns are scanned to choose, and the small choice is
-    broadcast into a semi join.
+    whole; a period missing from a newer load keeps its older snapshot.  The
+    choice, one id per period, is made from the partition columns alone and then
+    filters on them by value, so older snapshots are never opened.
     """
     if period not in snapshots.columns:
-        newest = snapshots.agg(F.max("ingest_id").alias("__latest"))
-        return snapshots.join(F.broadcast(newest), F.col("ingest_id") == F.col("__latest"), "left_semi")
-    newest = snapshots.groupBy(F.col(period).alias("__period")).agg(F.max("ingest_id").alias("__latest"))
-    cond = F.col(period).eqNullSafe(F.col("__period")) & (F.col("ingest_id") == F.col("__latest"))
-    return snapshots.join(F.broadcast(newest), cond, "left_semi")
+        return snapshots.where(F.col("ingest_id") == F.lit(snapshots.agg(F.max("ingest_id")).first()[0]))
+    chosen = F.lit(False)
+    for value, newest in snapshots.groupBy(period).agg(F.max("ingest_id")).collect():
+        same = F.col(period).isNull() if value is None else F.col(period) == F.lit(value)
+        chosen = chosen | (same & (F.col("ingest_id") == F.lit(newest)))
+    return snapshots.where(chosen)

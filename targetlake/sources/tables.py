@@ -45,7 +45,8 @@ def write_partitions(
     partition_by: Sequence[str] = (),
     mode: str = "dynamic",
     extra_metrics: dict | None = None,
-) -> WriteStats:
+    counted: bool = True,
+) -> WriteStats | None:
     """Write ``df`` as Parquet under ``path``.
 
     With ``partition_by`` and ``mode="dynamic"`` only the partitions present in
@@ -56,7 +57,9 @@ def write_partitions(
     The rows are rebalanced on the partition columns before writing: adaptive
     execution splits a partition that holds a large share of the rows over
     several tasks while keeping few files per partition.  Row and partition
-    counts are observed during the write itself, without a second pass.
+    counts are observed during the write itself, without a second pass.  Streaming
+    micro-batches, where they cannot always be read back, write with ``counted=False``
+    and get none.
     """
     parts = list(partition_by)
     data = df.where(_not_null(parts)) if parts else df
@@ -65,7 +68,8 @@ def write_partitions(
     if parts:
         metrics.append(F.size(F.collect_set(F.struct(*parts))).alias("partitions"))
     metrics += [m.alias(name) for name, m in (extra_metrics or {}).items()]
-    data = data.observe(obs, *metrics)
+    if counted:
+        data = data.observe(obs, *metrics)
     if parts:
         data = data.hint("rebalance", *parts)
     writer = data.write.format("parquet")
@@ -78,6 +82,8 @@ def write_partitions(
     if parts:
         writer = writer.partitionBy(*parts)
     writer.save(path)
+    if not counted:
+        return None
     got = _observed(obs, df, parts, extra_metrics)
     rows = int(got.get("rows", 0) or 0)
     extra = {name: got.get(name) for name in (extra_metrics or {})}

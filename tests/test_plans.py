@@ -6,6 +6,8 @@ import re
 from targetlake.plans import literacy as L
 from targetlake.plans import queries as Q
 from targetlake.plans.lake import LiteracyLake
+from targetlake.plans.pipeline import LakeLayout, build_silver, quality_checks, read_silver
+from targetlake.sources.bronze import append_snapshot, latest_snapshot
 
 
 def formatted(df) -> str:
@@ -71,3 +73,21 @@ def test_upsert_reads_only_touched_partitions(spark, sf001, tmp_path):
     accepted = enriched.where(F.col("motivo").isNull()).drop("motivo")
     text = formatted(apply_upsert(read_silver(spark, layout, "municipio", [2024]), accepted).partitions)
     assert re.search(r"PartitionFilters: \[[^\]]*\(ano#\d+ = 2024\)[^\]]*dynamicpruningexpression\(uf", text)
+
+
+def test_the_latest_snapshot_opens_only_its_own_files(spark, tmp_path):
+    path = str(tmp_path / "bronze")
+    for ingest_id in ("a", "b"):
+        rows = spark.createDataFrame([(2023, 1), (2024, 2)], "ano int, v int")
+        append_snapshot(rows, path, ingest_id)
+    text = formatted(latest_snapshot(spark.read.parquet(path)))
+    filters = next(line for line in text.splitlines() if "PartitionFilters" in line)
+    assert "2023" in filters and "= b" in filters and "Join" not in text
+
+
+def test_quality_checks_scan_each_table_once_for_all_its_own_checks(spark, sf001, tmp_path):
+    layout = LakeLayout(str(tmp_path))
+    build_silver(LiteracyLake(spark, sf001), layout)
+    text = formatted(quality_checks({n: read_silver(spark, layout, n) for n in L.SILVER_TABLES}))
+    # Five aggregates, and two tables for each of the two integrity checks.
+    assert len(set(re.findall(r"^\(\d+\) Scan parquet", text, re.M))) <= 9 and "InMemoryTableScan" not in text

@@ -12,15 +12,18 @@ from pyspark.sql import functions as F
 
 from targetlake.plans import literacy as L
 from targetlake.plans.lake import LiteracyLake
-from targetlake.plans.pipeline import LakeLayout, build_silver, read_silver
+from targetlake.plans.pipeline import LakeLayout, build_silver, quality_checks, quarantine_summary, read_silver
 from targetlake.streaming import events as E
 from targetlake.streaming.jobs import (
     Lookups,
+    UPSERT_REPORT,
+    ACCEPTED_EVENTS,
     UpsertOptions,
     read_landed,
     read_quarantine,
     run_landing,
     run_upserts,
+    upsert_batch,
 )
 from targetlake.streaming.upsert import apply_upsert
 from tests.fixtures import build
@@ -194,3 +197,80 @@ def test_staged_json_files_land_once(spark, tmp_path):
     assert landed.where(F.col("evento_id") == "e2").first()["chave"].endswith("e2.json")
     held = {r["chave"].rsplit("/", 1)[-1]: r["motivo"] for r in read_quarantine(spark, layout, "landing").collect()}
     assert held == {"bad.json": "json_invalido", "e7.json": "sem_ano"}
+
+
+def test_any_single_json_object_is_an_event(spark):
+    good = '{"evento_id": "a", "ano": 2024'
+    bodies = {
+        good + ', "rede": "3", "taxa_alfabetizacao_atualizada": "x", "tipo_evento": "T"}': None,
+        good + ', "evento_id": "b", "extra": {"z": [1]}}': None,
+        "\n " + good + "}\n": None,
+        '{"evento_id": "a", "ano": "2024"}': "sem_ano",
+        "{}": "sem_evento_id",
+        good + "} trailing": "json_invalido",
+        good + "}{}": "json_invalido",
+        good + "},{}": "json_invalido",
+        good + "}] x": "json_invalido",
+        "[" + good + "}]": "json_invalido",
+        '"{x"': "json_invalido",
+        "": "json_invalido",
+    }
+    staged = spark.createDataFrame([(b, b, ARRIVAL0) for b in bodies], E.STAGING_SCHEMA)
+    parsed = {r["chave"]: r for r in E.parse_events(staged).collect()}
+    assert {b: r["motivo"] for b, r in parsed.items()} == bodies
+    mistyped = parsed[next(iter(bodies))]
+    assert (mistyped["evento_id"], mistyped["rede"], mistyped["taxa_alfabetizacao_atualizada"]) == ("a", None, None)
+    assert mistyped["tipo_evento"] == "T"
+
+
+def _landed(spark, rows):
+    return E.first_arrivals(E.parse_events(spark.createDataFrame(rows, E.STAGING_SCHEMA)).where("motivo is null"))
+
+
+def test_a_replayed_batch_adds_nothing_and_its_first_report_stands(spark, t, tmp_path):
+    layout = LakeLayout(str(tmp_path))
+    build_silver(_lake_from(spark, t), layout, ["municipio"])
+    lookups = Lookups(t["dicionario"], t["ibge_uf_map"], t["ibge_municipios"])
+    seen = []
+    for _ in range(2):
+        upsert_batch(spark, layout, lookups, _landed(spark, staging_rows()), UpsertOptions())
+        stored = [spark.read.parquet(layout.silver(n)).collect() for n in (ACCEPTED_EVENTS, UPSERT_REPORT)]
+        seen.append([sorted(map(str, rows)) for rows in (*stored, silver_rows(spark, layout))])
+    assert seen[0] == seen[1] and len(seen[0][0]) == 4 and len(seen[0][1]) == 3
+    assert any("acao='criado'" in r for r in seen[1][1])
+
+
+def test_the_last_arrival_wins_whatever_the_order_of_the_batches(spark, t, tmp_path):
+    layout = LakeLayout(str(tmp_path))
+    build_silver(_lake_from(spark, t), layout, ["municipio"])
+    lookups = Lookups(t["dicionario"], t["ibge_uf_map"], t["ibge_municipios"])
+    first, last = staging_rows()[0], staging_rows()[3]  # e1, and e3 with an older event time
+    for row in (last, first):
+        upsert_batch(spark, layout, lookups, _landed(spark, [row]), UpsertOptions(arrival_order=True))
+    rows = read_silver(spark, layout, "municipio").where("id_municipio = '1100001' and rede = 'Municipal' and ano = 2024")
+    assert {(r["ultimo_evento_id"], r["taxa_alfabetizacao"]) for r in rows.collect()} == {("e3", 45.0)}
+
+
+def test_an_audit_of_stored_results_sees_corrections(spark, t, tmp_path):
+    layout = LakeLayout(str(tmp_path))
+    stored = [n for n in L.SILVER_TABLES if n in t]
+    build_silver(_lake_from(spark, t), layout, stored)
+
+    def audit():
+        found = quality_checks({n: read_silver(spark, layout, n) for n in stored})
+        return {(r["verificacao"], r["tabela"], r["assunto"]): r["valor"] for r in found.collect()}
+
+    before = audit()
+    lookups = Lookups(t["dicionario"], t["ibge_uf_map"], t["ibge_municipios"])
+    upsert_batch(spark, layout, lookups, _landed(spark, staging_rows()), UpsertOptions())
+    rate = ("nulos", "municipio", "taxa_alfabetizacao")
+    assert audit()[rate] == before[rate] + 1  # e5 sets its rate to NULL
+
+
+def test_rebuilding_twice_leaves_one_quarantine(spark, t, tmp_path):
+    layout = LakeLayout(str(tmp_path))
+    seen = []
+    for _ in range(2):
+        build_silver(_lake_from(spark, t), layout, ["municipio"], replace=True)
+        seen.append(sorted(map(str, quarantine_summary(spark, layout).collect())))
+    assert seen[0] == seen[1] and seen[0]
