@@ -246,14 +246,26 @@ def alike_groups(members: DataFrame, nodes: DataFrame, least: float) -> DataFram
     """``node``, ``label`` of texts connected by similar signatures in some bucket.
 
     First each text is compared in one of its buckets only, the one with the least path,
-    which texts with most buckets in common share.  Buckets whose texts are all connected
-    by then have nothing to add; the others are compared in full."""
+    which texts with most buckets in common share.  Then one text stands for each group
+    found so far in each bucket, which joins the parts of a large group that the first step
+    left apart.  Buckets whose texts are all connected by then have nothing to add, nor have
+    those in which every text stood for itself; the others are compared in full."""
     edges = _alike_edges(members.groupBy("node").agg(F.min("path").alias("path")), nodes, least)
-    first = components(edges)
-    labelled = members.join(first, "node", "left").select("path", F.coalesce("label", "node").alias("label"))
-    open_buckets = labelled.groupBy("path").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low <> high")
-    rest = members.join(stored(open_buckets.select("path"), "open-buckets"), "path", "left_semi")
-    return components(edges.union(_alike_edges(rest, nodes, least)))
+    label = F.coalesce("label", "node")
+    heads = members.join(components(edges), "node", "left").groupBy("path", label.alias("group"))
+    heads = stored(heads.agg(F.min("node").alias("node"), F.count("*").alias("texts")), "bucket-groups")
+    several = stored(heads.groupBy("path").count().filter("count > 1").select("path"), "mixed-buckets")
+    heads = stored(heads.join(several, "path", "left_semi"), "bucket-groups")
+    edges = edges.union(_alike_edges(heads.select("path", "node"), nodes, least))
+
+    joined = components(edges)
+    apart = heads.join(joined, "node", "left").groupBy("path").agg(
+        F.min(label).alias("low"), F.max(label).alias("high"), F.max("texts").alias("texts")
+    )
+    apart = stored(apart.filter("low <> high and texts > 1").select("path"), "open-buckets")
+    if apart.isEmpty():
+        return joined
+    return components(edges.union(_alike_edges(members.join(apart, "path", "left_semi"), nodes, least)))
 
 
 def _alike_edges(members: DataFrame, nodes: DataFrame, least: float) -> DataFrame:
