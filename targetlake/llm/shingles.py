@@ -215,7 +215,8 @@ def sketch(docs: DataFrame, doc_id: str, text: str, least: float, size: int, rec
 
 
 def buckets(nodes: DataFrame, least: float) -> DataFrame:
-    """``path``, ``node`` of the buckets to compare, each set of texts once."""
+    """``path``, ``node`` of all buckets to compare, with their size ``n`` and ``members``, a
+    hash of their texts that tells different buckets apart."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -237,9 +238,8 @@ def buckets(nodes: DataFrame, least: float) -> DataFrame:
         rows = stored(parts.mapInArrow(split, "path long, node long").distinct(), "paths")
     found = levels[0]
     for level in levels[1:]:
-        found = found.union(level)
-    once = stored(found.groupBy("n", "members").agg(F.min("path").alias("path")).select("path"), "different-buckets")
-    return found.join(once, "path", "left_semi").select("path", "node").distinct()
+        found = found.unionByName(level)
+    return found
 
 
 def alike_groups(members: DataFrame, nodes: DataFrame, least: float) -> DataFrame:
@@ -249,13 +249,16 @@ def alike_groups(members: DataFrame, nodes: DataFrame, least: float) -> DataFram
     which texts with most buckets in common share.  Then one text stands for each group
     found so far in each bucket, which joins the parts of a large group that the first step
     left apart.  Buckets whose texts are all connected by then have nothing to add, nor have
-    those in which every text stood for itself; the others are compared in full."""
+    those in which every text stood for itself; the others are compared in full.  Of buckets
+    with the same texts, one is compared."""
     edges = _alike_edges(members.groupBy("node").agg(F.min("path").alias("path")), nodes, least)
     label = F.coalesce("label", "node")
     heads = members.join(components(edges), "node", "left").groupBy("path", label.alias("group"))
-    heads = stored(heads.agg(F.min("node").alias("node"), F.count("*").alias("texts")), "bucket-groups")
-    several = stored(heads.groupBy("path").count().filter("count > 1").select("path"), "mixed-buckets")
-    heads = stored(heads.join(several, "path", "left_semi"), "bucket-groups")
+    heads = heads.agg(F.min("node").alias("node"), F.count("*").alias("texts"), F.first("n").alias("n"), F.first("members").alias("members"))
+    heads = stored(heads, "bucket-groups")
+    several = heads.groupBy("path").agg(F.count("*").alias("groups"), F.first("n").alias("n"), F.first("members").alias("members"))
+    several = several.filter("groups > 1").groupBy("n", "members").agg(F.min("path").alias("path"))
+    heads = stored(heads.join(stored(several.select("path"), "mixed-buckets"), "path", "left_semi"), "bucket-groups")
     edges = edges.union(_alike_edges(heads.select("path", "node"), nodes, least))
 
     joined = components(edges)
@@ -265,7 +268,7 @@ def alike_groups(members: DataFrame, nodes: DataFrame, least: float) -> DataFram
     apart = stored(apart.filter("low <> high and texts > 1").select("path"), "open-buckets")
     if apart.isEmpty():
         return joined
-    return components(edges.union(_alike_edges(members.join(apart, "path", "left_semi"), nodes, least)))
+    return components(edges.union(_alike_edges(members.join(apart, "path", "left_semi").select("path", "node"), nodes, least)))
 
 
 def _alike_edges(members: DataFrame, nodes: DataFrame, least: float) -> DataFrame:
@@ -289,8 +292,7 @@ def link_texts(
         F.first("signature").alias("signature"), F.first("paths").alias("paths"),
     )
     nodes = stored(nodes, "texts")
-    members = stored(buckets(nodes.select("node", "signature", "paths"), least), "members")
-    candidates = alike_groups(members, nodes.select("node", "signature"), least)
+    candidates = alike_groups(buckets(nodes.select("node", "signature", "paths"), least), nodes.select("node", "signature"), least)
 
     wanted = candidates.join(nodes, "node").select("node", "label", "copies", F.col("text_of.id").alias("id"), F.col("text_of.key").alias("key"))
     wanted = stored(wanted, "candidates")
