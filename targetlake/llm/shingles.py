@@ -42,7 +42,7 @@ def shingle_sets(texts: list[str], size: int) -> list[np.ndarray]:
         if b - a >= size:
             out.append(np.unique(runs[a : b - size + 1]))
         else:
-            out.append(window_hashes(words[a:b], b - a) + _ODD * np.uint64(b - a) if b > a else runs[:0])
+            out.append(window_hashes(words[a:b], b - a) + _ODD * np.array([b - a], np.uint64) if b > a else runs[:0])
     return out
 
 

@@ -69,6 +69,21 @@ def test_near_duplicates(docs, texts, empty):
     assert shingles.link_texts(empty).count() == 0
 
 
+def test_a_link_that_no_group_head_has_is_found(spark):
+    first = np.zeros(shingles.PLACES, np.uint32)
+    second, third, other = first.copy(), first.copy(), first + 9
+    second[:24] = third[:24] = 1
+    third[24:48] = 2  # like the second, unlike the first, which stands for both
+    nodes = [(i, bytearray(x.tobytes())) for i, x in enumerate([first, second, third, other])]
+    buckets = [(1, 0, 2, 5), (1, 1, 2, 5), *((2, i, 4, 6) for i in range(4)), *((3, i, 4, 6) for i in range(4))]
+    found = shingles.alike_groups(
+        spark.createDataFrame(buckets, "path long, node long, n long, members long"),
+        spark.createDataFrame(nodes, "node long, signature binary"),
+        0.8,
+    )
+    assert sorted(map(tuple, found.collect())) == [(0, 0), (1, 0), (2, 0)]
+
+
 def test_linked_vectors(spark):
     draw = np.random.default_rng(3)
     base = draw.normal(size=(40, 24))
