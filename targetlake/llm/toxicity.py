@@ -110,7 +110,7 @@ def train(texts: list[str], labels: list[int], rounds: int = 50, rate: float = 0
         return ToxicTagger({}, -20.0, ((0.0, 0.0), (0.0, 0.0)))
     width = len(PREFIXES) + 1
     known: dict[str, list[int]] = {}
-    chunks, tags = [], []
+    chunks, tags, sizes = [], [], []
     for text, label in zip(texts, labels):
         tokens = text.split()
         rows = []
@@ -119,27 +119,24 @@ def train(texts: list[str], labels: list[int], rounds: int = 50, rate: float = 0
                 ids = [number[f] for f in features(token) if f in number]
                 known[token] = ids + [len(names)] * (width - len(ids))
             rows.append(known[token])
-        for i in range(0, len(rows) - CHUNK + 1, CHUNK):
-            part = np.array(rows[i : i + CHUNK], np.int32)
+        for i in range(0, len(rows), CHUNK):
+            size = min(CHUNK, len(rows) - i)
+            part = np.full((CHUNK, width), len(names), np.int32)  # a shorter last part is padded
+            part[:size] = rows[i : i + CHUNK]
             toxic = part[:, 0] < len(names)
             # Clean stretches look alike: every 32nd is enough to learn the background.
             if toxic.any() or len(chunks) < 64 or i // CHUNK % 32 == 0:
                 chunks.append(part)
                 tags.append(toxic & bool(label))
-    if not chunks:  # only short texts: one padded sequence each
-        for text, label in zip(texts, labels):
-            part = np.full((CHUNK, width), len(names), np.int32)
-            for i, token in enumerate(text.split()[:CHUNK]):
-                part[i] = known[token]
-            chunks.append(part)
-            tags.append((part[:, 0] < len(names)) & bool(label))
+                sizes.append(size)
     x, y = np.stack(chunks), np.stack(tags).astype(int)
+    real = np.arange(CHUNK) < np.array(sizes)[:, None]
     w, bias, t = np.zeros(len(names) + 1), 0.0, np.zeros((2, 2))
     speed = [np.zeros_like(w), 0.0, np.zeros((2, 2))]
     observed = np.bincount(x.ravel(), np.repeat(y.ravel(), width), len(names) + 1)
-    pairs = np.array([[np.sum((y[:, :-1] == i) & (y[:, 1:] == j)) for j in (0, 1)] for i in (0, 1)])
+    pairs = np.array([[np.sum((y[:, :-1] == i) & (y[:, 1:] == j) & real[:, 1:]) for j in (0, 1)] for i in (0, 1)])
     for _ in range(rounds):
-        node, joint = _expectations(w[x].sum(2) + bias, t)
+        node, joint = _expectations(w[x].sum(2) + bias, t, real)
         expected = np.bincount(x.ravel(), np.repeat(node.ravel(), width), len(names) + 1)
         seen = np.bincount(x.ravel(), minlength=len(names) + 1)
         steps = [(observed - expected) / np.maximum(seen, 1) - decay * w, (y.mean() - node.mean()) / max(y.mean(), 1e-6), (pairs - joint) / np.maximum(pairs.sum(1, keepdims=True), 1)]
@@ -149,8 +146,10 @@ def train(texts: list[str], labels: list[int], rounds: int = 50, rate: float = 0
     return ToxicTagger({f: float(w[i]) for f, i in number.items()}, float(bias), tuple(map(tuple, t.tolist())))
 
 
-def _expectations(toxic: np.ndarray, t: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Marginals of the toxic state and expected transitions, for all sequences at once."""
+def _expectations(toxic: np.ndarray, t: np.ndarray, real: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Marginals of the toxic state and expected transitions, for all sequences at once.
+
+    A sequence ends where ``real`` does; the padding after it counts for nothing."""
     n, length = toxic.shape
     emit = np.stack([np.zeros_like(toxic), np.clip(toxic, -50, 50)], 2)
     emit = np.exp(emit - emit.max(2, keepdims=True))
@@ -163,13 +162,14 @@ def _expectations(toxic: np.ndarray, t: np.ndarray) -> tuple[np.ndarray, np.ndar
     for i in range(length - 2, -1, -1):
         back[i] = (back[i + 1] * emit[:, i + 1]) @ step.T
         back[i] /= back[i].sum(1, keepdims=True)
+        back[i, ~real[:, i + 1]] = 1
     node = ahead * back
     node /= node.sum(2, keepdims=True)
     joint = np.zeros((2, 2))
     for i in range(length - 1):
         both = ahead[i][:, :, None] * step * (back[i + 1] * emit[:, i + 1])[:, None, :]
-        joint += (both / both.sum((1, 2), keepdims=True)).sum(0)
-    return node[:, :, 1].T, joint
+        joint += (both / both.sum((1, 2), keepdims=True))[real[:, i + 1]].sum(0)
+    return node[:, :, 1].T * real, joint
 
 
 def fit(

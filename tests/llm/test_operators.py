@@ -134,6 +134,26 @@ def test_toxic_spans_and_scores(spark):
     assert found[900].score == found[901].score == 0
 
 
+def test_short_toxic_texts_beside_long_clean_ones():
+    # Made-up insults among made-up words.
+    draw = random.Random(2)
+    words = lambda n: [f"w{draw.randrange(300)}" for _ in range(n)]
+    clean = [" ".join(words(90)) for _ in range(40)]
+    short = [" ".join([*words(3), "blorgface!", *words(k % 4)]) for k in range(60)]
+    ends = [" ".join([*words(64 + k % 9), "zunkhead"]) for k in range(60)]
+    tagger = toxicity.train([*clean, *short, *ends], [0] * 40 + [1] * 120)
+    assert all(toxicity.tag(tagger, t)[0] >= 0.5 for t in [*short, *ends])
+    assert all(toxicity.tag(tagger, t)[0] < 0.5 for t in clean)
+
+
+def test_padding_counts_for_nothing():
+    draw = np.random.default_rng(4)
+    toxic, t = draw.normal(size=(1, 9)), draw.normal(size=(2, 2))
+    node, joint = toxicity._expectations(toxic, t, np.arange(9)[None] < 5)
+    alone, pairs = toxicity._expectations(toxic[:, :5], t, np.ones((1, 5), bool))
+    assert np.allclose(node[:, :5], alone) and not node[:, 5:].any() and np.allclose(joint, pairs)
+
+
 def test_marginals_match_enumeration():
     tagger = toxicity.ToxicTagger({"=bad": 3.0}, -1.5, ((0.3, -0.4), (-0.2, 0.9)))
     evidence, total, one = [0, 0, 3.0, 0, 3.0, 0], 0.0, np.zeros(6)
