@@ -60,32 +60,28 @@ def find_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> D
 
 
 def link_parts(spans: DataFrame, scope: int = 200) -> DataFrame:
-    """Strong spans, and the weak ones whose complementary parts start within ``scope`` code points.
+    """Strong spans, and the weak ones with at most ``scope`` code points between them and
+    their complementary parts.  Spans that overlap have nothing between them.
 
-    An interval join on cells as wide as the scope: each cell keeps only the first and last
-    start of each part, and a weak span looks at its own cell and the two beside it.
-    Nothing pairs up all spans of a dense text."""
+    A text is read once from its start.  A part is near a weak span if, of the parts that
+    start at most ``scope`` after its end, one ends at most ``scope`` before its start; the
+    furthest end so far tells.  Nothing pairs up all spans of a dense text."""
     parts = F.array(*[F.lit((STRONG | WEAK)[k][3]) for k in KINDS])
-    spans = spans.withColumn("part", F.element_at(parts, F.col("kind") + 1)).withColumn("cell", F.floor(F.col("start") / scope))
-    edges = [f(F.when(F.col("part") == p, F.col("start"))).alias(f"{n}_{p}") for p in ("identifier", "secret", "endpoint") for n, f in (("first", F.min), ("last", F.max))]
-    cells = spans.groupBy("id", "key", "cell").agg(*edges)
-    weak = spans.filter(F.col("kind") >= len(STRONG)).withColumn("near", F.explode(F.array(*[F.col("cell") + d for d in (-1, 0, 1)])))
-    seen = weak.alias("w").join(
-        cells.alias("c"),
-        F.col("w.id").eqNullSafe(F.col("c.id")) & (F.col("w.key") == F.col("c.key")) & (F.col("near") == F.col("c.cell")),
-    )
-    within = lambda p: F.coalesce(
-        F.max((F.abs(F.col(f"first_{p}") - F.col("start")) <= scope) | (F.abs(F.col(f"last_{p}") - F.col("start")) <= scope)), F.lit(False)
-    )
-    linked = seen.groupBy("w.id", "w.key", "kind", "start", "end").agg(within("identifier").alias("identifier"), within("secret").alias("secret"))
+    weak = F.col("kind") >= len(STRONG)
+    # Each span is met at its start, a weak one once more where its scope ends.
+    met = F.when(weak, F.array(F.col("start"), F.col("end") + scope)).otherwise(F.array("start"))
+    events = spans.withColumn("part", F.element_at(parts, F.col("kind") + 1)).select("*", F.posexplode(met).alias("asks", "at"))
+    so_far = Window.partitionBy("id", "key").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    furthest = lambda p: F.max(F.when((F.col("asks") == 0) & (F.col("part") == p), F.col("end"))).over(so_far)
+    near = {p: F.coalesce(furthest(p) >= F.col("start") - scope, F.lit(False)) for p in ("identifier", "secret")}
+    linked = events.select("*", *[c.alias(p) for p, c in near.items()])
     complete = F.lit(False)
     for kind, needs in COMPLEMENTS.items():
         together = F.lit(True)
         for part in needs:
             together = together & F.col(part)
         complete = complete | ((F.col("kind") == KINDS.index(kind)) & together)
-    columns = ["id", "key", "kind", "start", "end"]
-    return spans.filter(F.col("kind") < len(STRONG)).select(columns).union(linked.filter(complete).select(columns))
+    return linked.filter(~weak | ((F.col("asks") == 1) & complete)).select("id", "key", "kind", "start", "end")
 
 
 def scan_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", scope: int = 200) -> DataFrame:

@@ -191,6 +191,36 @@ def test_linked_credentials(spark):
     assert found == {1: [("access", 2, 22), ("material", 28, 68)], 2: [], 3: [("access", 0, 20)], 4: [], 5: [("assign", 13, 28)]}
 
 
+def test_parts_are_linked_by_the_gap_between_them(spark):
+    # Made-up credentials.
+    token, user = "token=" + "x" * 300, "user: bob"
+    url = "https://host/" + "x" * 400 + "?user=bob&" + "y" * 400
+    rows = [
+        (1, f"{token} {user}"), (2, f"{user} {token}"),
+        (3, token + " " * 200 + user), (4, token + " " * 201 + user), (5, user + " " * 200 + token), (6, user + " " * 201 + token),
+        (7, f"{url} {token}"), (8, f"{token} secret=12345678" + " " * 150 + user),
+    ]
+    found = {r.id: [s.kind for s in r.spans] for r in credentials.scan_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {
+        1: ["assign", "account"], 2: ["account", "assign"],
+        3: ["assign", "account"], 4: ["assign"], 5: ["account", "assign"], 6: ["assign"],
+        7: ["endpoint", "assign"], 8: ["assign", "assign", "account"],
+    }
+
+
+def test_linked_parts_match_a_comparison_of_all_pairs(spark):
+    draw = random.Random(6)
+    spans = {(d, 0, draw.randrange(6), s, s + draw.choice([5, 40, 300, 900])) for d in range(40) for s in draw.sample(range(4000), 9)}
+    part = [(credentials.STRONG | credentials.WEAK)[k][3] for k in credentials.KINDS]
+
+    def stays(a):
+        near = {part[b[2]] for b in spans if a[0] == b[0] and max(a[3], b[3]) - min(a[4], b[4]) <= 200}
+        return near.issuperset(credentials.COMPLEMENTS.get(credentials.KINDS[a[2]], []))
+
+    found = credentials.link_parts(spark.createDataFrame(sorted(spans), "id long, key long, kind int, start long, end long"))
+    assert sorted(map(tuple, found.collect())) == sorted(filter(stays, spans))
+
+
 def test_shards_and_mixture(docs, empty):
     rows = sharding.interleave(docs, 4).collect()
     by_shard = collections.defaultdict(list)
