@@ -16,11 +16,12 @@ def text_digest(text: str) -> Column:
 
 
 class DigestIndex:
-    """Digests of all texts accepted so far, with the id of the row that was kept.
+    """Digests of all texts accepted so far, with id and text key of the row that was kept.
 
     The table is bucketed and sorted by digest.  Looking up a batch therefore shuffles
     the batch only, never the index.  ``path`` must be shared storage; opening the same
-    path again, in any session, continues the same index.
+    path again, in any session, continues the same index.  Entries written before there
+    were text keys have none; their rows are known by id alone.
     """
 
     def __init__(self, spark: SparkSession, path: str, id_type: str = "bigint", buckets: int = 64):
@@ -29,9 +30,11 @@ class DigestIndex:
         location = f"{path}/buckets-{buckets}".replace("'", "\\'")
         self.buckets = buckets
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.table} (digest BINARY, keep_id {id_type}) USING parquet "
+            f"CREATE TABLE IF NOT EXISTS {self.table} (digest BINARY, keep_id {id_type}, keep_key BIGINT) USING parquet "
             f"CLUSTERED BY (digest) SORTED BY (digest) INTO {buckets} BUCKETS LOCATION '{location}'"
         )
+        if "keep_key" not in self.rows().columns:
+            spark.sql(f"ALTER TABLE {self.table} ADD COLUMNS (keep_key BIGINT)")
 
     def rows(self) -> DataFrame:
         return self.spark.table(self.table)
@@ -40,7 +43,7 @@ class DigestIndex:
         """Adds the digests the index lacks: a sort-merge anti-join, then one file a bucket.
 
         Adding the same batch again adds nothing."""
-        fresh = groups.hint("merge").join(self.rows(), "digest", "left_anti").select("digest", "keep_id")
+        fresh = groups.hint("merge").join(self.rows(), "digest", "left_anti").select("digest", "keep_id", "keep_key")
         fresh = stored(fresh, "fresh-digests")
         fresh.repartition(self.buckets, "digest").write.insertInto(self.table)
         self.spark.catalog.refreshTable(self.table)
@@ -58,15 +61,18 @@ def find_copies(docs: DataFrame, index: DigestIndex, doc_id: str = "doc_id", tex
     ``group_size`` (rows of this batch with the text) and ``kept``.
 
     Texts are equal when identical after lower-casing A-Z.  A text that the index holds
-    keeps the row it was first accepted with; of the new ones, the largest id stays.
+    keeps the row it was first accepted with; of the new ones, the largest id stays,
+    and of several texts with that id, the one with the largest key.
     The batch's new digests are appended to the index.  Rows that repeat an id and its
     text are one document and share their result.  An empty table gives no rows.
     """
     prints = stored(docs.select(F.col(doc_id).alias("id"), text_key(text).alias("key"), text_digest(text).alias("digest")), "digests")
-    groups = stored(prints.groupBy("digest").agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size")), "groups")
+    groups = prints.groupBy("digest").agg(F.max(F.struct("id", "key")).alias("keep"), F.count("*").alias("group_size"))
+    groups = stored(groups.select("digest", F.col("keep.id").alias("keep_id"), F.col("keep.key").alias("keep_key"), "group_size"), "groups")
     index.append(groups)
-    known = stored(groups.drop("keep_id").join(index.rows(), "digest"), "groups")
-    return prints.join(known, "digest").withColumn("kept", F.col("id").eqNullSafe(F.col("keep_id")))
+    known = stored(groups.drop("keep_id", "keep_key").join(index.rows(), "digest"), "groups")
+    same = F.col("id").eqNullSafe(F.col("keep_id")) & F.coalesce(F.col("key") == F.col("keep_key"), F.lit(True))
+    return prints.join(known, "digest").withColumn("kept", same).drop("keep_key")
 
 
 def drop_copies(docs: DataFrame, index: DigestIndex, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

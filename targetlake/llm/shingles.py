@@ -281,20 +281,23 @@ def link_texts(
     docs: DataFrame, doc_id: str = "doc_id", text: str = "text", least: float = 0.8, size: int = 5, recall: float = 0.9999
 ) -> DataFrame:
     """One row per document: ``id``, ``key``, ``class_id`` (smallest id reachable by links),
-    ``n_links`` (other documents with similarity ``least`` or more) and ``kept`` (it is that one).
+    ``n_links`` (other documents with similarity ``least`` or more) and ``kept``.
+
+    One text of each class is kept: of its smallest id, and there the one with the smallest
+    key.  NULL ids come last.  Rows that repeat an id and its text are one document.
 
     Texts with the same shingles are compared once and counted as often as they occur.
     Texts without words, NULL ones included, link with nothing.  An empty table gives no rows.
     """
     rows = stored(sketch(docs, doc_id, text, least, size, recall), "sketches")
     nodes = rows.filter("node is not null").groupBy("node").agg(
-        F.count("*").alias("copies"), F.min("id").alias("first_id"), F.min(F.struct("id", "key")).alias("text_of"),
+        F.count("*").alias("copies"), F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "key")).alias("first"),
         F.first("signature").alias("signature"), F.first("paths").alias("paths"),
     )
     nodes = stored(nodes, "texts")
     candidates = alike_groups(buckets(nodes.select("node", "signature", "paths"), least), nodes.select("node", "signature"), least)
 
-    wanted = candidates.join(nodes, "node").select("node", "label", "copies", F.col("text_of.id").alias("id"), F.col("text_of.key").alias("key"))
+    wanted = candidates.join(nodes, "node").select("node", "label", "copies", F.col("first.id").alias("id"), F.col("first.key").alias("key"))
     wanted = stored(wanted, "candidates")
     texts = docs.filter(maybe_among(wanted.select("key"), text_key(text))).select(F.col(doc_id).alias("id"), text_key(text).alias("key"), F.col(text).alias("text")).alias("t")
     same = F.col("t.id").eqNullSafe(F.col("w.id")) & (F.col("t.key") == F.col("w.key"))
@@ -304,11 +307,11 @@ def link_texts(
 
     labels = components(exact.filter("node <> root").select(F.col("node").alias("a"), F.col("root").alias("b")))
     links = exact.groupBy("node").agg(F.sum("links").alias("links"))
-    linked = nodes.select("node", "copies", "first_id").join(links, "node", "left").join(labels, "node", "left")
+    linked = nodes.select("node", "copies", "first").join(links, "node", "left").join(labels, "node", "left")
     linked = stored(linked.withColumn("label", F.coalesce("label", "node")), "linked-texts")
-    classes = linked.groupBy("label").agg(F.min("first_id").alias("class_id"))
-    linked = stored(linked.join(classes, "label").select("node", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "class_id"), "classes")
+    classes = linked.groupBy("label").agg(F.min("first").alias("stays"))
+    linked = stored(linked.join(classes, "label").select("node", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "stays"), "classes")
     return rows.select("id", "key", "node").join(linked, "node", "left").select(
-        "id", "key", F.coalesce("class_id", "id").alias("class_id"), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-        F.coalesce("class_id", "id").eqNullSafe(F.col("id")).alias("kept"),
+        "id", "key", F.coalesce("stays.id", "id").alias("class_id"), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
+        (F.col("stays").isNull() | (F.col("id").eqNullSafe(F.col("stays.id")) & (F.col("key") == F.col("stays.key")))).alias("kept"),
     )

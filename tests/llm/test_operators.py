@@ -8,6 +8,7 @@ import random
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from targetlake.llm import credentials, digests, embeddings, mixing, packing, sharding, shingles, substrings, toxicity, warc
 from targetlake.session import new_workspace
 
@@ -109,6 +110,35 @@ def test_exact_copies(spark, docs, texts):
     assert digests.drop_copies(later, digests.DigestIndex(spark, path, buckets=4)).count() == 0
 
 
+@pytest.mark.parametrize("ids", [(None, None, None), (7, 7, 7), (None, 7, 7)])
+def test_one_copy_stays_when_ids_do_not_tell_copies_apart(spark, ids):
+    words = [f"w{i}" for i in range(100)]
+    near = [" ".join([*words, *more]) for more in ([], ["x"], ["y"])]
+    docs = spark.createDataFrame([*zip(ids, near), (None, "alone")], "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "").collect()
+    assert len(kept) == 2 and {r.doc_id for r in kept if r.text != "alone"} == {ids[1]}
+
+    cased = spark.createDataFrame([*zip(ids, ["Some text", "some text", "SOME TEXT"]), (None, "alone")], "doc_id long, text string")
+    path = new_workspace(spark, "index")
+    kept = digests.drop_copies(cased, digests.DigestIndex(spark, path, buckets=4)).collect()
+    assert len(kept) == 2 and {r.doc_id for r in kept if r.text != "alone"} == {ids[1]}
+    again = digests.drop_copies(cased, digests.DigestIndex(spark, path, buckets=4)).collect()
+    assert sorted(r.text for r in again) == sorted(r.text for r in kept)
+
+
+def test_an_index_without_text_keys_is_continued(spark):
+    path = new_workspace(spark, "index")
+    table = "digest_index_" + format(digests.hash_of(path), "x")
+    spark.sql(
+        f"CREATE TABLE {table} (digest BINARY, keep_id BIGINT) USING parquet "
+        f"CLUSTERED BY (digest) SORTED BY (digest) INTO 4 BUCKETS LOCATION '{path}/buckets-4'"
+    )
+    docs = spark.createDataFrame([(1, "old"), (2, "OLD"), (3, "new")], "doc_id long, text string")
+    docs.filter("doc_id = 1").select(digests.text_digest("text"), "doc_id").write.insertInto(table)
+    kept = digests.drop_copies(docs, digests.DigestIndex(spark, path, buckets=4))
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 3]
+
+
 def test_archives_round_trip(spark):
     page = "<html>\r\n\r\nWARC/1.1\r\n" + "é" * 100
     rows = [(3, "http://a b", page), (1, None, page), (2, "u", "short"), (4, "u", "short"), (5, "u", None)]
