@@ -7,6 +7,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,18 +52,21 @@ def without(docs: DataFrame, dropped: DataFrame, doc_id: str, text: str) -> Data
 _SEPARATOR = np.zeros(256, bool)
 _SEPARATOR[[9, 10, 11, 12, 13, 32]] = True
 _BYTE_BASE, _WORD_BASE = 0x9E3779B97F4A7C15, 0xD1342543DE82EF95  # odd, so both have inverses
-_SLICE = 1 << 22
+_SLICE = 1 << 18
+_KEPT = 1 << 18  # powers a worker keeps for the next call
 _powers: dict[int, np.ndarray] = {}
 
 
 def _power(base: int, n: int) -> np.ndarray:
-    """``base ** 0 .. base ** (n - 1)`` modulo 2^64, kept for the next call."""
+    """``base ** 0 .. base ** (n - 1)`` modulo 2^64."""
     have = _powers.get(base)
     if have is None or len(have) < n:
         have = np.full(max(n, 1 << 16), base, np.uint64)
         have[0] = 1
-        _powers[base] = np.cumprod(have, dtype=np.uint64)
-    return _powers[base][:n]
+        have = np.cumprod(have, dtype=np.uint64)
+        if len(have) <= _KEPT:
+            _powers[base] = have
+    return have[:n]
 
 
 def mixed(h: np.ndarray) -> np.ndarray:
@@ -122,6 +126,22 @@ def text_slices(lengths: Iterable[int], limit: int = 1 << 23) -> list[tuple[int,
     return out + [(first, i + 1)] * (first <= i)
 
 
+def sliced(texts: pa.Array, limit: int = 1 << 20) -> Iterator[tuple[int, int, list[str]]]:
+    """Range and strings of neighbouring texts of about ``limit`` bytes, NULL as an empty text."""
+    for a, b in text_slices(pc.fill_null(pc.binary_length(texts), 0).to_pylist(), limit):
+        yield a, b, [t or "" for t in texts[a:b].to_pylist()]
+
+
+def labelled_sample(labels: DataFrame, doc_id: str, label: str, per_class: int, seed: int) -> DataFrame:
+    """``id`` and ``label`` (0 or 1) of the ``per_class`` ids of each label that come first by a
+    seeded hash.  Ids that are NULL or have both labels are left out."""
+    known = labels.filter(F.col(label).isin(0, 1)).groupBy(F.col(doc_id).alias("id")).agg(F.min(label).alias("label"), F.max(label).alias("most"))
+    known = known.filter("label = most and id is not null").select("id", F.col("label").cast("int").alias("label"))
+    order = F.xxhash64(F.lit(seed), "id")
+    none, some = (known.filter(F.col("label") == value).orderBy(order, "id").limit(per_class) for value in (0, 1))
+    return none.union(some)
+
+
 # --- filters of a fixed size -------------------------------------------------------
 
 FILTER_BITS = 27  # 16 MB, whatever the corpus

@@ -3,17 +3,22 @@
 from __future__ import annotations
 
 import base64
+import os
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from targetlake.llm.common import stored
 
 # How the byte-level vocabulary splits a text before merging, and its one special token.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPECIAL = {"<|endoftext|>": 50256}
 END_ID = 2
+REPACKED = 500_000  # pieces from part-filled sequences that one task packs once more
 
 
 class OpenBins:
@@ -54,19 +59,35 @@ class OpenBins:
         return number, self.capacity - room
 
 
-def read_ranks(path: str) -> bytes:
-    """Content of a ``.tiktoken`` vocabulary file, about a megabyte, to send to the tasks."""
-    with open(path, "rb") as f:
-        return f.read()
+def read_vocabulary(path: str) -> tuple[bytes, bytes]:
+    """Contents of a ``.tiktoken`` file and of the ``.json`` file of the same vocabulary beside
+    it, a few megabytes, to send to the tasks."""
+    contents = []
+    for name in (path, os.path.splitext(path)[0] + ".json"):
+        with open(name, "rb") as f:
+            contents.append(f.read())
+    return contents[0], contents[1]
+
 
+def encoder(vocabulary: tuple[bytes, bytes]):
+    """A function from text to its token ids, as unsigned 32-bit integers.
 
-def encoder(ranks: bytes):
-    """A function from text to its token ids, as unsigned 32-bit integers."""
+    Texts with very long runs of blanks are more than the fast tokenizer can split; a slower
+    one with the same vocabulary takes them."""
     import tiktoken
+    from tokenizers import Tokenizer
 
-    table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+    table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary[0].splitlines())}
     encoding = tiktoken.Encoding("packing", pat_str=SPLIT, mergeable_ranks=table, special_tokens=SPECIAL)
-    return lambda text: encoding.encode_to_numpy(text, allowed_special="all").astype("<u4", copy=False)
+
+    def encode(text: str) -> np.ndarray:
+        try:
+            return encoding.encode_to_numpy(text, allowed_special="all").astype("<u4", copy=False)
+        except ValueError:
+            slow = Tokenizer.from_buffer(vocabulary[1])
+            return np.array(slow.encode(text, add_special_tokens=False).ids, "<u4")
+
+    return encode
 
 
 def cut(length: int, capacity: int) -> list[tuple[int, int]]:
@@ -91,13 +112,43 @@ def pack(
     a piece.  Only documents longer than ``capacity`` are cut.  Each task tokenizes its rows
     and places their pieces by best fit among at most ``open_bins`` open sequences, in one
     pass and without a shuffle; its sequences are numbered from its partition number, so a
-    repeated task gives the same ones.  An empty table gives no rows.
+    repeated task gives the same ones.  The pieces in part-filled sequences are then packed once
+    more, the longest first and by fewer tasks.  Repeated rows are packed as often as they occur.  An
+    empty table gives no rows.
     """
-    ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(vocabulary))
+    pieces = stored(_first_packing(docs, vocabulary, doc_id, text, capacity, open_bins), "token-pieces")
+    moved = stored(_second_packing(pieces, capacity, open_bins), "moved-pieces").alias("m")
+    same = (F.col("p.sequence_id") == F.col("m.sequence_id")) & (F.col("p.offset") == F.col("m.offset"))
+    return pieces.alias("p").join(moved, same, "left").select(
+        *(f"p.`{c}`" for c in pieces.columns[:-3]), F.coalesce("to", "p.sequence_id").alias("sequence_id"), F.coalesce("at", "p.offset").alias("offset"), "p.ids"
+    )
+
+
+def _second_packing(pieces: DataFrame, capacity: int, open_bins: int) -> DataFrame:
+    """For pieces in part-filled sequences (``sequence_id``, ``offset``), the sequence they go ``to``
+    and their place ``at`` there.  Sequences with less than a 32nd free stay as they are."""
+    used = pieces.groupBy("sequence_id").agg(F.sum("length").alias("used")).filter(F.col("used") <= capacity - capacity // 32)
+    loose = stored(pieces.select("sequence_id", "offset", "length").join(used, "sequence_id", "left_semi"), "loose-pieces")
+
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Numbers below zero are free: the first packing uses the others.
+        bins = OpenBins(capacity, open_bins, TaskContext.get().partitionId() << 40)
+        for batch in batches:
+            placed = [bins.place(length) for length in batch.column(2).to_pylist()]
+            to, at = (np.array(placed, np.int64).reshape(-1, 2) * (-1, 1) - (1, 0)).T
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(to), pa.array(at)], ["sequence_id", "offset", "to", "at"])
+
+    tasks = 1 + loose.count() // REPACKED
+    longest = loose.repartition(tasks, "sequence_id").sortWithinPartitions(F.desc("length"), "sequence_id", "offset")
+    return longest.mapInArrow(packed, "sequence_id long, offset long, to long, at long")
+
+
+def _first_packing(docs: DataFrame, vocabulary: str, doc_id: str, text: str, capacity: int, open_bins: int) -> DataFrame:
+    contents = docs.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary))
     kind = docs.schema[doc_id].dataType.simpleString()
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(ranks.value)
+        encode = encoder(contents.value)
         bins = OpenBins(capacity, open_bins, TaskContext.get().partitionId() << 40)
         for batch in batches:
             row, numbers, ids, size = [], [], [], 0

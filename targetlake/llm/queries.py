@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from targetlake.llm import credentials, digests, embeddings, mixing, packing, sharding, shingles, substrings, toxicity, warc
+from targetlake.llm import credentials, digests, embeddings, mixing, packing, quality, sharding, shingles, substrings, toxicity, warc
 from targetlake.session import new_workspace
 
 
@@ -52,6 +52,15 @@ def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def rated_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of every document, by a model that never saw the labels of the held-out ones."""
+    docs = _table(spark, root, "documents")
+    scored = quality.score(docs, quality.fit(docs, learned_labels(spark, root)))
+    return scored.select(
+        "doc_id", held_out("doc_id").alias("held_out"), "score", (F.col("score") >= quality.ACCEPTED).cast("int").alias("predicted")
+    )
+
+
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """All documents packed into sequences of 1024 tokens."""
     return packing.pack(_table(spark, root, "documents"), vocabulary()).select(

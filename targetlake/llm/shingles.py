@@ -19,13 +19,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from targetlake.llm.common import components, maybe_among, merge, mixed, stored, text_key, text_slices, window_hashes, word_hashes
+from targetlake.llm.common import components, maybe_among, merge, mixed, sliced, stored, text_key, window_hashes, word_hashes
 
 PLACES = 64  # values in a signature
 SHARED = 2.0  # chosen places at a node that a pair at the threshold shares, on average
 BUCKET = 256  # texts a bucket may hold before it is split
 DEPTH = 3  # splits; what is still large then is compared in tiles
 TEXT_TILE = 1000  # texts in a tile
+TILE_BYTES = 1 << 24  # and their size
 SIGNATURE_TILE = 4000  # signatures in a tile, 1 MB
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _FACTORS = mixed(np.arange(1, PLACES + 1, dtype=np.uint64)) | np.uint64(1)
@@ -91,11 +92,15 @@ def groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.Table]:
         yield held
 
 
-def in_tiles(rows: DataFrame, group: str, size: int) -> DataFrame:
+def in_tiles(rows: DataFrame, group: str, size: int, text: str | None = None) -> DataFrame:
     """Each row with every pair of tiles of its group that its own tile is in: ``group``, ``i``,
     ``j``, ``tile`` and the row's other columns, sorted by pair.  A group of up to ``size``
-    rows is one tile; a larger one is compared by many tasks."""
-    sizes = stored(rows.groupBy(group).agg(F.ceil(F.count("*") / size).cast("int").alias("tiles")), "group-sizes")
+    rows, whose ``text`` takes up to `TILE_BYTES`, is one tile; a larger one is compared by many
+    tasks."""
+    tiles = F.count("*") / size
+    if text:
+        tiles = F.greatest(tiles, F.sum(F.octet_length(text)) / TILE_BYTES)
+    sizes = stored(rows.groupBy(group).agg(F.ceil(tiles).cast("int").alias("tiles")), "group-sizes")
     others = [c for c in rows.columns if c != group]
     dealt = rows.join(sizes, group).withColumn("tile", F.pmod(F.xxhash64("node"), F.col("tiles")).cast("int"))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
@@ -165,7 +170,7 @@ def _jaccard(least: float, size: int):
     """Pairs whose shingle sets reach the threshold."""
 
     def similar(table, a, b):
-        sets = shingle_sets(table.column(6).to_pylist(), size)
+        sets = [s for _, _, texts in sliced(table.column(6).combine_chunks()) for s in shingle_sets(texts, size)]
         counts = np.array([len(s) for s in sets])
         row = np.repeat(np.arange(len(sets)), counts)
         _, column, seen = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
@@ -194,10 +199,9 @@ def sketch(docs: DataFrame, doc_id: str, text: str, least: float, size: int, rec
 
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [t or "" for t in batch.column(2).to_pylist()]
-            for a, b in text_slices(map(len, texts)):
+            for a, b, texts in sliced(batch.column(2)):
                 nodes, signatures, paths = [], [], []
-                for s in shingle_sets(texts[a:b], size):
+                for s in shingle_sets(texts, size):
                     if not len(s):
                         nodes.append(None)
                         signatures.append(None)
@@ -302,7 +306,7 @@ def link_texts(
     texts = docs.filter(maybe_among(wanted.select("key"), text_key(text))).select(F.col(doc_id).alias("id"), text_key(text).alias("key"), F.col(text).alias("text")).alias("t")
     same = F.col("t.id").eqNullSafe(F.col("w.id")) & (F.col("t.key") == F.col("w.key"))
     full = texts.join(wanted.alias("w"), same).select("label", "node", "copies", "text").dropDuplicates(["node"])
-    exact = in_tiles(stored(full, "candidate-texts"), "label", TEXT_TILE).mapInArrow(_compare_tiles(_jaccard(least, size), True), "node long, links long, root long")
+    exact = in_tiles(stored(full, "candidate-texts"), "label", TEXT_TILE, "text").mapInArrow(_compare_tiles(_jaccard(least, size), True), "node long, links long, root long")
     exact = stored(exact, "links")
 
     labels = components(exact.filter("node <> root").select(F.col("node").alias("a"), F.col("root").alias("b")))

@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from targetlake.llm.common import labelled_sample
+
 PREFIXES = (3, 4, 5, 6)
 CHUNK = 32  # tokens in a training sequence
 CACHED_TOKENS = 400_000
@@ -100,8 +102,10 @@ class ToxicTagger:
         return out[::-1]
 
 
-def train(texts: list[str], labels: list[int], rounds: int = 50, rate: float = 0.3, decay: float = 1e-4) -> ToxicTagger:
-    """Fits the field by gradient ascent on the likelihood of the labelled tokens.
+def train(texts: list[str], labels: list[int], rounds: int = 50, rate: float = 0.3, decay: float = 1e-3) -> ToxicTagger:
+    """Fits the field by gradient ascent on the likelihood of the labelled tokens, all of them.
+    Stretches that look alike, as most clean ones do, are computed once and count as often
+    as they occur.
 
     Without toxic or without clean texts nothing can be told apart, and every score is 0."""
     names = sorted(toxic_features(texts, labels)) if len(set(labels)) == 2 else []
@@ -110,7 +114,7 @@ def train(texts: list[str], labels: list[int], rounds: int = 50, rate: float = 0
         return ToxicTagger({}, -20.0, ((0.0, 0.0), (0.0, 0.0)))
     width = len(PREFIXES) + 1
     known: dict[str, list[int]] = {}
-    chunks, tags, sizes = [], [], []
+    chunks: Counter = Counter()
     for text, label in zip(texts, labels):
         tokens = text.split()
         rows = []
@@ -123,31 +127,35 @@ def train(texts: list[str], labels: list[int], rounds: int = 50, rate: float = 0
             size = min(CHUNK, len(rows) - i)
             part = np.full((CHUNK, width), len(names), np.int32)  # a shorter last part is padded
             part[:size] = rows[i : i + CHUNK]
-            toxic = part[:, 0] < len(names)
-            # Clean stretches look alike: every 32nd is enough to learn the background.
-            if toxic.any() or len(chunks) < 64 or i // CHUNK % 32 == 0:
-                chunks.append(part)
-                tags.append(toxic & bool(label))
-                sizes.append(size)
-    x, y = np.stack(chunks), np.stack(tags).astype(int)
-    real = np.arange(CHUNK) < np.array(sizes)[:, None]
+            chunks[part.tobytes(), size, bool(label) and bool((part[:, 0] < len(names)).any())] += 1
+    x = np.stack([np.frombuffer(part, np.int32).reshape(CHUNK, width) for part, _, _ in chunks])
+    y = ((x[:, :, 0] < len(names)) & np.array([toxic for _, _, toxic in chunks])[:, None]).astype(int)
+    real = np.arange(CHUNK) < np.array([size for _, size, _ in chunks])[:, None]
+    often = np.array(list(chunks.values()), float)
+    each = np.repeat(np.repeat(often, CHUNK), width)
+    tokens, toxic = often @ real.sum(1), often @ y.sum(1)
     w, bias, t = np.zeros(len(names) + 1), 0.0, np.zeros((2, 2))
     speed = [np.zeros_like(w), 0.0, np.zeros((2, 2))]
-    observed = np.bincount(x.ravel(), np.repeat(y.ravel(), width), len(names) + 1)
-    pairs = np.array([[np.sum((y[:, :-1] == i) & (y[:, 1:] == j) & real[:, 1:]) for j in (0, 1)] for i in (0, 1)])
+    observed = np.bincount(x.ravel(), np.repeat(y.ravel(), width) * each, len(names) + 1)
+    seen = np.maximum(np.bincount(x.ravel(), each, len(names) + 1), 1)
+    pairs = np.array([[often @ np.sum((y[:, :-1] == i) & (y[:, 1:] == j) & real[:, 1:], 1) for j in (0, 1)] for i in (0, 1)])
     for _ in range(rounds):
-        node, joint = _expectations(w[x].sum(2) + bias, t, real)
-        expected = np.bincount(x.ravel(), np.repeat(node.ravel(), width), len(names) + 1)
-        seen = np.bincount(x.ravel(), minlength=len(names) + 1)
-        steps = [(observed - expected) / np.maximum(seen, 1) - decay * w, (y.mean() - node.mean()) / max(y.mean(), 1e-6), (pairs - joint) / np.maximum(pairs.sum(1, keepdims=True), 1)]
+        node, joint = _expectations(w[x].sum(2) + bias, t, real, often)
+        expected = np.bincount(x.ravel(), np.repeat(node.ravel(), width) * each, len(names) + 1)
+        steps = [
+            (observed - expected) / seen - decay * w,
+            (toxic - often @ node.sum(1)) / max(toxic, 1e-6 * tokens),
+            (pairs - joint) / np.maximum(np.maximum(pairs, joint).sum(1, keepdims=True), 1) - decay * t,
+        ]
         steps[0][-1] = 0
         speed = [0.9 * v + s for v, s in zip(speed, steps)]
         w, bias, t = w + rate * speed[0], bias + rate * min(1.0, max(-1.0, speed[1])), t + rate * speed[2]
     return ToxicTagger({f: float(w[i]) for f, i in number.items()}, float(bias), tuple(map(tuple, t.tolist())))
 
 
-def _expectations(toxic: np.ndarray, t: np.ndarray, real: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Marginals of the toxic state and expected transitions, for all sequences at once.
+def _expectations(toxic: np.ndarray, t: np.ndarray, real: np.ndarray, often: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Marginals of the toxic state, for all sequences at once, and expected transitions, where
+    each sequence counts as ``often`` as it occurs.
 
     A sequence ends where ``real`` does; the padding after it counts for nothing."""
     n, length = toxic.shape
@@ -168,7 +176,7 @@ def _expectations(toxic: np.ndarray, t: np.ndarray, real: np.ndarray) -> tuple[n
     joint = np.zeros((2, 2))
     for i in range(length - 1):
         both = ahead[i][:, :, None] * step * (back[i + 1] * emit[:, i + 1])[:, None, :]
-        joint += (both / both.sum((1, 2), keepdims=True))[real[:, i + 1]].sum(0)
+        joint += np.einsum("s,sij->ij", often * real[:, i + 1], both / both.sum((1, 2), keepdims=True))
     return node[:, :, 1].T * real, joint
 
 
@@ -177,15 +185,14 @@ def fit(
 ) -> ToxicTagger:
     """Trains on a bounded sample: of each class the ``per_class`` labelled ids that come first
     by a seeded hash.  The sample is drawn from the labels, so only its texts are moved.
-    Equal texts count once; ids without a label or a text are left out."""
-    ids = labels.select(F.col(doc_id).alias("sampled"), F.col(label).alias("label")).distinct()
-    order = F.xxhash64(F.lit(seed), "sampled")
-    sample = [ids.filter(F.col("label") == value).orderBy(order, "sampled").limit(per_class) for value in (0, 1)]
+    Equal texts count once.  Ids without a label or a text are left out, and so are ids and
+    texts that have both labels."""
     # At most twice per_class ids, small enough to send to every task.
-    rows = docs.join(F.broadcast(sample[0].union(sample[1])), F.col(doc_id) == F.col("sampled")).select(F.col(text).alias("text"), "label")
-    labelled = {row.text: row.label for row in rows.collect() if row.text is not None}
-    texts = sorted(labelled)
-    return train(texts, [labelled[t] for t in texts])
+    sample = F.broadcast(labelled_sample(labels, doc_id, label, per_class, seed))
+    rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).filter("text is not null").join(sample, "id")
+    labelled = rows.groupBy("text").agg(F.min("label").alias("label"), F.max("label").alias("most")).filter("label = most").collect()
+    labelled = sorted((row.text, row.label) for row in labelled)
+    return train([t for t, _ in labelled], [y for _, y in labelled])
 
 
 class _Evidence(dict):

@@ -179,8 +179,8 @@ def test_short_toxic_texts_beside_long_clean_ones():
 def test_padding_counts_for_nothing():
     draw = np.random.default_rng(4)
     toxic, t = draw.normal(size=(1, 9)), draw.normal(size=(2, 2))
-    node, joint = toxicity._expectations(toxic, t, np.arange(9)[None] < 5)
-    alone, pairs = toxicity._expectations(toxic[:, :5], t, np.ones((1, 5), bool))
+    node, joint = toxicity._expectations(toxic, t, np.arange(9)[None] < 5, np.ones(1))
+    alone, pairs = toxicity._expectations(toxic[:, :5], t, np.ones((1, 5), bool), np.ones(1))
     assert np.allclose(node[:, :5], alone) and not node[:, 5:].any() and np.allclose(joint, pairs)
 
 
