@@ -13,6 +13,7 @@ chain (for instance, a 2024 report reads only 2024 rows of every input).
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,8 @@ from pyspark.sql import types as T
 
 from targetlake.functions.columns import code_text, recode
 from targetlake.operators import conform, indicators, profiling, quality
+from targetlake.operators.revisions import compare_rows
+from targetlake.plans import analyses
 from targetlake.plans import literacy as L
 from targetlake.plans import reports
 from targetlake.plans import pipeline as P
@@ -706,3 +709,80 @@ def quarantine_report(spark: SparkSession, root: str) -> DataFrame:
     layout = _workspace(spark, "quarantine-report")
     P.full_backfill(spark, root, layout)
     return P.quarantine_summary(spark, layout)
+
+
+# ------------------------------------------------------------ analyses
+
+
+def microdata_indicator(spark: SparkSession, root: str) -> DataFrame:
+    """Rates and scores from all pupil records beside the published ones, stored as a Gold table
+    by year and state; pupils left out are in its quarantine."""
+    layout = _workspace(spark, "microdata")
+    lake = _lake(spark, root)
+    found = analyses.pupil_indicators(lake.table("alunos"), lake.table("dicionario"), lake.table("ibge_uf_map"), lake.silver("municipio"))
+    path, columns = layout.gold(analyses.PUPIL_INDICATORS), found.accepted.columns
+    P.side_by_side(
+        lambda: P.write_quarantine(found.quarantined, layout, "gold", analyses.PUPIL_INDICATORS, whole=True),
+        lambda: tables.write_partitions(found.accepted, path, ("ano", "uf"), mode="overwrite"),
+    )
+    return tables.read_table(spark, path, found.accepted.schema).select(*columns)
+
+
+def yearly_swings(spark: SparkSession, root: str) -> DataFrame:
+    """Each municipality's change in rate from the year before, beside its state's."""
+    lake = _lake(spark, root)
+    targets = [lake.silver(t) for t in ("meta_alfabetizacao_municipio", "meta_alfabetizacao_uf")]
+    return analyses.yearly_swings(*targets, lake.table("alunos"), lake.table("dicionario"), lake.table("ibge_uf_map"))
+
+
+def _stored(spark: SparkSession, df: DataFrame, folder: str) -> DataFrame:
+    df.write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def vulnerability_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """Municipalities in three profiles by their 2024 result, deficit, participation and gap."""
+    lake = _lake(spark, root)
+    traits = analyses.municipal_traits(lake.gold(L.GOLD_SCORECARD_MUNICIPAL), lake.gold(L.GOLD_GAP_MUNICIPAL), YEAR)
+    return analyses.vulnerability_profiles(_stored(spark, traits, new_workspace(spark, "traits")))
+
+
+def target_attainment_model(spark: SparkSession, root: str) -> DataFrame:
+    """Chance of each municipality to reach its next yearly target, from a model trained on past
+    years and stored."""
+    lake = _lake(spark, root)
+    outlook = analyses.target_outlook(
+        lake.silver("meta_alfabetizacao_municipio"), lake.gold(L.GOLD_SCORECARD_MUNICIPAL), lake.gold(L.GOLD_GAP_MUNICIPAL)
+    )
+    folder = new_workspace(spark, "target-attainment")
+    return analyses.target_attainment(spark, _stored(spark, outlook, os.path.join(folder, "linhas")), folder)
+
+
+GOLD_VALUES = (
+    "ano", "uf", "id_municipio", "sigla_uf", "nome_municipio", "rede", "taxa_alfabetizacao", "percentual_participacao",
+    "nivel_alfabetizacao", "meta_alfabetizacao", "deficit_meta", "possui_resultado", "possui_meta", "baixa_confiabilidade",
+    "media_portugues", "taxa_alfabetizacao_municipal", "taxa_alfabetizacao_estadual", "taxa_alfabetizacao_publica",
+    "gap_taxa_alfabetizacao_municipal_estadual", "media_portugues_municipal", "media_portugues_estadual",
+    "media_portugues_publica", "gap_media_portugues_municipal_estadual",
+)
+
+
+def gold_from_streamed_silver(spark: SparkSession, root: str) -> DataFrame:
+    """Every Gold row after a stream of corrections refreshed the touched years, and whether a full
+    rebuild over the same corrected Silver holds it equally often."""
+    layout, _ = _stream_upserts(spark, root, "streamed-gold", refresh_gold=True)
+    states = _lake(spark, root).table("ibge_uf_map")
+    kinds = {field.name: field.dataType for schema in GOLD_SCHEMAS.values() for field in schema}
+    out = None
+    for table in L.GOLD_TABLES:
+        stored = P.read_gold(spark, layout, table)
+        values = [c for c in GOLD_VALUES if c in stored.columns]
+        rebuilt = P.gold_frames(spark, layout, table, None, None, states).accepted
+        same = compare_rows(stored.select(*values), rebuilt.select(*values), "igual_ao_lote")
+        part = same.select(
+            F.lit(table).alias("tabela"),
+            *[F.col(c).cast(kinds[c]) if c in values else F.lit(None).cast(kinds[c]).alias(c) for c in GOLD_VALUES],
+            "igual_ao_lote",
+        )
+        out = part if out is None else out.unionByName(part)
+    return out
