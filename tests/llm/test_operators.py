@@ -2,8 +2,10 @@
 
 import collections
 import hashlib
+import math
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -265,3 +267,110 @@ def test_shards_and_mixture(docs, empty):
     assert all(target[s] <= 2 * size[s] + 1e-9 for s in size) and all(0 <= r.copies <= 2 for r in planned)
     assert mixing.mix(docs).columns == docs.columns
     assert sharding.interleave(empty, 4).count() == mixing.mix(empty).count() == 0
+
+
+def test_toxic_labels_that_disagree_are_left_out(spark):
+    # Made-up insults among made-up words.
+    rows = [(i, f"w{i % 7} w{i} " + ("blorgface" if i % 2 else "fine"), i % 2, 1) for i in range(80)]
+    rows += [(100, "same blorgface text", 5, 0), (101, "same blorgface text", 6, 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, label int, sampled int")
+    known = [(r[0], r[2]) for r in rows[:80]] + [(100, 0), (101, 1), (3, 0)]
+    taggers = [toxicity.fit(docs.orderBy(o), spark.createDataFrame(k, "doc_id long, toxic int")) for o, k in (("doc_id", known), ("text", known[::-1]))]
+    assert taggers[0] == taggers[1] and taggers[0].weights
+    found = toxicity.score(docs, taggers[0]).collect()
+    assert all((r.score >= 0.5) == r.doc_id % 2 for r in found if r.doc_id < 80)
+
+
+def test_every_stretch_of_a_training_text_counts():
+    # Made-up insult that clean texts hold now and then, far from their beginning.
+    draw = random.Random(15)
+    plain = lambda n: " ".join(f"w{draw.randrange(400)}" for _ in range(n))
+    clean = [plain(3000 + i) + " blorgface " + plain(40) for i in range(2)] + [plain(50)] * 40
+    toxic = [f"{plain(i + 3)} blorgface {plain(i % 9)}" for i in range(60)]
+    tagger = toxicity.train([*clean, *toxic], [0] * len(clean) + [1] * len(toxic))
+    assert max(abs(x) for row in tagger.transitions for x in row) < 20
+    assert all(toxicity.tag(tagger, t)[0] >= 0.5 for t in toxic)
+
+
+def test_best_fit_places_match_a_search_of_all_open_bins():
+    draw = random.Random(9)
+    bins, free = packing.OpenBins(100, 5), {}
+    for _ in range(3000):
+        n = draw.randrange(1, 101)
+        number, offset = bins.place(n)
+        fits = [room for room in free.values() if room >= n]
+        if fits:
+            assert free[number] == min(fits)
+        else:
+            if len(free) == 5:
+                free.pop(next(k for k, room in free.items() if room == min(free.values()) and k not in {b for x in bins.bins for b in x}))
+            free[number] = 100
+        assert offset == 100 - free[number]
+        free[number] -= n
+        if not free[number]:
+            del free[number]
+        assert sorted(free) == sorted(b for x in bins.bins for b in x)
+
+
+def test_packing_hardly_depends_on_the_number_of_tasks(spark):
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    draw = random.Random(10)
+    rows = [(i, " ".join("ab" for _ in range(draw.randrange(1, 100)))) for i in range(600)] + [(999, "a" + " " * 1_000_000 + "b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    used = []
+    for tasks in (1, 64):
+        found = packing.pack(docs.repartition(tasks, "doc_id"), vocabulary, capacity=128).select("sequence_id", "offset", "length").collect()
+        places = collections.defaultdict(list)
+        for r in found:
+            places[r.sequence_id].append((r.offset, r.length))
+        for items in places.values():
+            items.sort()
+            assert [o for o, _ in items] == [sum(n for _, n in items[:k]) for k in range(len(items))] and sum(n for _, n in items) <= 128
+        used.append(len(places))
+    assert used[1] <= 1.02 * used[0]
+
+
+def test_base_secrets_match_the_patterns(spark):
+    # Made-up credentials in random text.
+    draw = random.Random(13)
+    pieces = ["password", "PASSWD", "Token", "api_key", "apikey", "secret", "=", ":", ' "', "'", " ", "  ", "é", "AKIA" + "Z7" * 6, "AKIA" + "Z7" * 5, "deadbeef" * 4, "deadbeef" * 3, "abc12345", "x+/_.=-9", "short", "\n"]
+    texts = ["".join(draw.choice(pieces) for _ in range(40)) for _ in range(300)]
+    letters = lambda word: "".join(f"[{c}{c.upper()}]" if c.isalpha() else c for c in word)
+    names = "|".join(letters(w) for w in ("password", "passwd", "secret", "token")) + "|[aA][pP][iI]_?[kK][eE][yY]"
+    kinds = {
+        "assign": (re.compile(f"({names})[\"']?\\x20*[:=]\\x20*[\"']?([A-Za-z0-9+/_.=-]+)"), lambda m: len(m[2]) >= 8),
+        "access": (re.compile("AKIA[A-Z0-9]+"), lambda m: len(m[0]) >= 16), "hex": (re.compile("[0-9a-f]+"), lambda m: len(m[0]) >= 32),
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in credentials.scan_secrets(docs).collect():
+        want = {(k, m.start(), m.end()) for k, (p, ok) in kinds.items() for m in p.finditer(texts[r.id]) if ok(m)}
+        assert {(s.kind, s.start, s.end) for s in r.spans if s.kind in kinds} == want
+
+
+def test_every_shard_matches_the_mixture(spark):
+    rows = [(i, "s" * (1 + (i % 10 > 6) + (i % 10 > 8)) if i % 11 else None) for i in range(1000)]
+    found = sharding.interleave(spark.createDataFrame(rows, "doc_id long, source string"), 8).collect()
+    whole, each = collections.Counter(r.source for r in found), collections.Counter((r.source, r.shard) for r in found)
+    assert all(abs(each[s, k] - n / 8) <= 2 for s, n in whole.items() for k in range(8))
+
+
+def test_targets_and_copies_of_a_mixture(spark):
+    draw = random.Random(14)
+    rows = [(i, " ".join("w" * draw.randrange(1, 60)), s) for i, s in enumerate(draw.choices(["a", "b", "c", "d", None], [1, 20, 40, 30, 9], k=3000))]
+    found = mixing.plan_copies(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    size = collections.Counter()
+    for _, text, source in rows:
+        size[source] += len(text.split())
+    weight = dict(zip(["a", "b", "c", "d", None], [5, 2, 1, 5, 2]))
+    left, target, free = 1.5 * sum(size.values()), {}, set(size)
+    while full := {s for s in free if left * weight[s] / sum(weight[x] for x in free) > 2 * size[s]}:
+        target |= {s: 2 * size[s] for s in full}
+        left, free = left - sum(2 * size[s] for s in full), free - full
+    target |= {s: left * weight[s] / sum(weight[x] for x in free) for s in free}
+    taken = collections.Counter()
+    for r in found:
+        assert abs(r.target - target[r.row.source]) < 1e-6 * r.target and r.source_size == size[r.row.source]
+        rate = target[r.row.source] / size[r.row.source]
+        assert int(rate + 1e-9) <= r.copies <= math.ceil(rate - 1e-9)
+        taken[r.row.source] += r.size * r.copies
+    assert all(abs(taken[s] - t) < 0.1 * t for s, t in target.items())
