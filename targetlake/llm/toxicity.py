@@ -24,7 +24,7 @@ from targetlake.llm.common import labelled_sample
 
 PREFIXES = (3, 4, 5, 6)
 CHUNK = 32  # tokens in a training sequence
-CACHED_TOKENS = 400_000
+CACHED_TOKENS = 100_000
 _EDGES = string.punctuation + "\u00a1\u00bf\u00ab\u00bb\u2018\u2019\u201a\u201c\u201d\u201e\u2013\u2014\u2026"
 
 
