@@ -11,14 +11,15 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from targetlake.llm.common import stored
+from targetlake.session import new_workspace
 
 # How the byte-level vocabulary splits a text before merging, and its one special token.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPECIAL = {"<|endoftext|>": 50256}
 END_ID = 2
-REPACKED = 500_000  # pieces from part-filled sequences that one task packs once more
+REPACKED = 100_000  # pieces from part-filled sequences that one task packs once more
 
 
 class OpenBins:
@@ -33,6 +34,7 @@ class OpenBins:
         self.capacity, self.limit, self.next = capacity, limit, first
         self.free, self.open = 0, 0
         self.bins: list[list[int]] = [[] for _ in range(capacity + 1)]
+        self.closed: list[int] = []  # for the caller to take away
 
     def _take(self, free: int) -> int:
         found = self.bins[free].pop()
@@ -49,13 +51,15 @@ class OpenBins:
             number = self._take(room)
         else:
             if self.open == self.limit:
-                self._take((self.free & -self.free).bit_length() - 1)
+                self.closed.append(self._take((self.free & -self.free).bit_length() - 1))
             room, number = self.capacity, self.next
             self.next += 1
         if left := room - length:
             self.bins[left].append(number)
             self.free |= 1 << left
             self.open += 1
+        else:
+            self.closed.append(number)
         return number, self.capacity - room
 
 
@@ -112,65 +116,66 @@ def pack(
     a piece.  Only documents longer than ``capacity`` are cut.  Each task tokenizes its rows
     and places their pieces by best fit among at most ``open_bins`` open sequences, in one
     pass and without a shuffle; its sequences are numbered from its partition number, so a
-    repeated task gives the same ones.  The pieces in part-filled sequences are then packed once
-    more, the longest first and by fewer tasks.  Repeated rows are packed as often as they occur.  An
-    empty table gives no rows.
+    repeated task gives the same ones.  The pieces in sequences that a task leaves part-filled are
+    then packed once more, the longest first and by fewer tasks; only they are shuffled.
+    Repeated rows are packed as often as they occur.  An empty table gives no rows.
     """
-    pieces = stored(_first_packing(docs, vocabulary, doc_id, text, capacity, open_bins), "token-pieces")
-    moved = stored(_second_packing(pieces, capacity, open_bins), "moved-pieces").alias("m")
-    same = (F.col("p.sequence_id") == F.col("m.sequence_id")) & (F.col("p.offset") == F.col("m.offset"))
-    return pieces.alias("p").join(moved, same, "left").select(
-        *(f"p.`{c}`" for c in pieces.columns[:-3]), F.coalesce("to", "p.sequence_id").alias("sequence_id"), F.coalesce("at", "p.offset").alias("offset"), "p.ids"
-    )
-
-
-def _second_packing(pieces: DataFrame, capacity: int, open_bins: int) -> DataFrame:
-    """For pieces in part-filled sequences (``sequence_id``, ``offset``), the sequence they go ``to``
-    and their place ``at`` there.  Sequences with less than a 32nd free stay as they are."""
-    used = pieces.groupBy("sequence_id").agg(F.sum("length").alias("used")).filter(F.col("used") <= capacity - capacity // 32)
-    loose = stored(pieces.select("sequence_id", "offset", "length").join(used, "sequence_id", "left_semi"), "loose-pieces")
-
-    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Numbers below zero are free: the first packing uses the others.
-        bins = OpenBins(capacity, open_bins, TaskContext.get().partitionId() << 40)
-        for batch in batches:
-            placed = [bins.place(length) for length in batch.column(2).to_pylist()]
-            to, at = (np.array(placed, np.int64).reshape(-1, 2) * (-1, 1) - (1, 0)).T
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(to), pa.array(at)], ["sequence_id", "offset", "to", "at"])
-
-    tasks = 1 + loose.count() // REPACKED
-    longest = loose.repartition(tasks, "sequence_id").sortWithinPartitions(F.desc("length"), "sequence_id", "offset")
-    return longest.mapInArrow(packed, "sequence_id long, offset long, to long, at long")
-
-
-def _first_packing(docs: DataFrame, vocabulary: str, doc_id: str, text: str, capacity: int, open_bins: int) -> DataFrame:
     contents = docs.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary))
     kind = docs.schema[doc_id].dataType.simpleString()
-
-    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(contents.value)
-        bins = OpenBins(capacity, open_bins, TaskContext.get().partitionId() << 40)
-        for batch in batches:
-            row, numbers, ids, size = [], [], [], 0
-            for i, value in enumerate(batch.column(1)):
-                tokens = np.append(encode(value.as_py() or ""), np.uint32(END_ID)).astype("<u4", copy=False)
-                for piece, (start, end) in enumerate(cut(len(tokens), capacity)):
-                    row.append(i)
-                    numbers.append((piece, start, end - start, *bins.place(end - start)))
-                    ids.append(tokens[start:end].tobytes())
-                size += len(tokens)
-                if size > 1 << 21:
-                    yield _pieces(batch, row, numbers, ids)
-                    row, numbers, ids, size = [], [], [], 0
-            if row:
-                yield _pieces(batch, row, numbers, ids)
-
-    return docs.select(doc_id, text).mapInArrow(
-        packed, f"`{doc_id}` {kind}, piece int, start long, length long, sequence_id long, offset long, ids binary"
-    )
-
-
-def _pieces(batch: pa.RecordBatch, row: list[int], numbers: list[tuple], ids: list[bytes]) -> pa.RecordBatch:
-    columns = [pa.array(c, pa.int32() if i == 0 else pa.int64()) for i, c in enumerate(zip(*numbers))]
-    names = [batch.schema.names[0], "piece", "start", "length", "sequence_id", "offset", "ids"]
-    return pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row)), *columns, pa.array(ids, pa.binary())], names)
+    schema = f"id {kind}, piece int, start long, length long, sequence_id long, offset long, ids binary, loose boolean"
+    target = to_arrow_schema(docs.sparkSession.createDataFrame([], schema).schema)
+
+    def packed(pieces: Iterator[tuple], sign: int) -> Iterator[pa.RecordBatch]:
+        bins, rows, size = OpenBins(capacity, open_bins, TaskContext.get().partitionId() << 40), [], 0
+        for row in _placed(pieces, bins, capacity - capacity // 32):
+            rows.append((*row[:4], sign * row[4] - (sign < 0), *row[5:]))
+            size += len(row[6]) + 100
+            if size > 1 << 22:
+                yield _batch(rows, target)
+                rows, size = [], 0
+        if rows:
+            yield _batch(rows, target)
+
+    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return packed(_pieces(batches, encoder(contents.value), capacity), 1)
+
+    def second(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Sequence numbers below zero are free: the first packing uses the others.
+        return packed((row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns))), -1)
+
+    path = new_workspace(docs.sparkSession, "token-pieces")
+    placed = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).mapInArrow(first, schema)
+    placed.write.partitionBy("loose").option("compression", "zstd").parquet(path)
+    stored = docs.sparkSession.read.schema(schema).parquet(path)
+    loose = stored.filter("loose")
+    tasks = 1 + loose.count() // REPACKED
+    longest = loose.repartition(tasks, "sequence_id", "offset").sortWithinPartitions(F.desc("length"), "sequence_id", "offset")
+    again = longest.select("id", "piece", "start", "length", "ids").mapInArrow(second, schema)
+    return stored.filter("not loose").select(*target.names).union(again).drop("loose").withColumnRenamed("id", doc_id)
+
+
+def _pieces(batches: Iterator[pa.RecordBatch], encode, capacity: int) -> Iterator[tuple]:
+    """Id, piece, start, length and token ids of each piece of each document."""
+    for batch in batches:
+        for name, text in zip(*batch.columns):
+            tokens = np.append(encode(text.as_py() or ""), np.uint32(END_ID)).astype("<u4", copy=False)
+            for piece, (start, end) in enumerate(cut(len(tokens), capacity)):
+                yield name.as_py(), piece, start, end - start, tokens[start:end].tobytes()
+
+
+def _placed(pieces: Iterator[tuple], bins: OpenBins, part_filled: int) -> Iterator[tuple]:
+    """Each piece with its sequence and offset, once the sequence closes.  Sequences still open at
+    the end are loose if no more than ``part_filled`` tokens are in them."""
+    held: dict[int, list[tuple]] = {}
+    for name, piece, start, length, ids in pieces:
+        number, offset = bins.place(length)
+        held.setdefault(number, []).append((name, piece, start, length, number, offset, ids))
+        while bins.closed:
+            yield from ((*row, False) for row in held.pop(bins.closed.pop()))
+    for rows in held.values():
+        loose = sum(row[3] for row in rows) <= part_filled
+        yield from ((*row, loose) for row in rows)
+
+
+def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c, field.type) for field, c in zip(schema, zip(*rows))], schema=schema)

@@ -328,6 +328,9 @@ def test_packing_hardly_depends_on_the_number_of_tasks(spark):
             assert [o for o, _ in items] == [sum(n for _, n in items[:k]) for k in range(len(items))] and sum(n for _, n in items) <= 128
         used.append(len(places))
     assert used[1] <= 1.02 * used[0]
+    assert packing.pack(docs.limit(0), vocabulary).count() == 0
+    nameless = spark.createDataFrame([(None, "a"), (None, None), (None, "a")], "doc_id long, text string")
+    assert sorted(r.length for r in packing.pack(nameless, vocabulary).collect()) == [1, 2, 2]
 
 
 def test_base_secrets_match_the_patterns(spark):
