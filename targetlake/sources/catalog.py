@@ -27,14 +27,15 @@ def publish_table(
     schema: T.StructType,
     partition_by: Sequence[str] = (),
 ) -> None:
-    """Create (if missing) an external Parquet table and discover its partitions."""
+    """Create (if missing) an external Parquet table and bring its partitions up to date: new ones
+    are added, and those without a folder are dropped."""
     name = f"`{database}`.`{table}`"
     parts = f" PARTITIONED BY ({', '.join(f'`{p}`' for p in partition_by)})" if partition_by else ""
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({_ddl_columns(schema)}) USING parquet{parts} LOCATION '{location}'"
     )
     if partition_by:
-        spark.sql(f"MSCK REPAIR TABLE {name}")
+        spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
     else:
         spark.sql(f"REFRESH TABLE {name}")
 

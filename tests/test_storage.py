@@ -108,6 +108,9 @@ def test_publish_sees_partitions_written_later(spark, tmp_path):
     again = publish(spark, "pub_test", str(tmp_path / "db"), spec).collect()[0]
     assert (again["linhas"], again["particoes"]) == (2, 2)
     assert spark.sql("SELECT sum(v) FROM pub_test.t WHERE ano = 2024").first()[0] == 2.0
+    tables.write_partitions(spark.createDataFrame([(2025, "CC", 3.0)], SCHEMA), path, ("ano", "uf"), mode="overwrite")
+    last = publish(spark, "pub_test", str(tmp_path / "db"), spec).collect()[0]  # the others are gone
+    assert (last["linhas"], last["particoes"]) == (1, 1)
 
 
 def test_upsert_never_lets_a_lower_ranked_event_win(spark):
