@@ -17,9 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from targetlake.llm.common import FILTER_BITS, SEGMENT_BITS, bitmap, by_part, in_bitmap, mixed, stored, text_slices, window_hashes, word_hashes
+from targetlake.llm.common import FILTER_BITS, SEGMENT_BITS, bitmap, by_part, in_bitmap, mixed, sliced, stored, window_hashes, word_hashes
 
 PART_BYTES = 1 << 25  # text whose hashes one task compares
+SLICE_BYTES = 1 << 23  # text hashed at a time
 
 
 def _starts(bounds: np.ndarray, size: int) -> np.ndarray:
@@ -36,10 +37,9 @@ def _starts(bounds: np.ndarray, size: int) -> np.ndarray:
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, list[str]]]:
     """Keys and texts in slices of bounded size."""
     for batch in batches:
-        texts = [t or "" for t in batch.column(1).to_pylist()]
         keys = batch.column(0).to_numpy()
-        for a, b in text_slices(map(len, texts)):
-            yield keys[a:b], texts[a:b]
+        for a, b, texts in sliced(batch.column(1), SLICE_BYTES):
+            yield keys[a:b], texts
 
 
 def _batch(rows: list[tuple], names: list[str], types: list[pa.DataType]) -> pa.RecordBatch:
@@ -90,7 +90,10 @@ def anchors_hit(rows: DataFrame, block: int, parts: int) -> np.ndarray:
 
 
 def repeated_runs(rows: DataFrame, length: int, block: int, parts: int) -> DataFrame:
-    """``key`` and ``starts`` (32-bit word positions) of the runs that also start elsewhere."""
+    """``key`` and ``starts`` (32-bit word positions) of the runs that also start elsewhere.
+
+    Runs that start twice within a slice of texts are settled there.  For other slices to
+    compare with, each slice sends a run once, however many of its texts share the passage."""
     hit = rows.sparkSession.sparkContext.broadcast(anchors_hit(rows, block, parts))
 
     def candidates(batches):
@@ -106,9 +109,13 @@ def repeated_runs(rows: DataFrame, length: int, block: int, parts: int) -> DataF
             h = window_hashes(words, length)[runs] if len(runs) else np.zeros(0, np.uint64)
             # Which text and word a run is at stays here, under the name of this slice.
             name = int(mixed(np.array([keys.astype(np.uint64).sum() + np.uint64(len(keys))], np.uint64)).view(np.int64)[0])
-            out = [(n, name, a.tobytes(), b.tobytes()) for n, a, b in by_part((h >> np.uint64(7)) % np.uint64(parts), h, runs.astype(np.uint32))]
+            h, first, which, times = np.unique(h, return_index=True, return_inverse=True, return_counts=True)
+            once = runs[first].astype(np.uint32)
+            out = [(n, name, a.tobytes(), b.tobytes()) for n, a, b in by_part((h >> np.uint64(7)) % np.uint64(parts), h, once)]
             if out:
-                out.append((-1 - abs(name) % parts, name, keys.tobytes(), bounds.tobytes()))
+                own = -1 - abs(name) % parts
+                out.append((own, name, keys.tobytes(), bounds.tobytes()))
+                out.append((own, name, None, runs[times[which] > 1].astype(np.uint32).tobytes()))
             yield _batch(out, ["part", "slice", "a", "b"], [pa.int32(), pa.int64(), pa.binary(), pa.binary()])
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
@@ -127,7 +134,7 @@ def repeated_runs(rows: DataFrame, length: int, block: int, parts: int) -> DataF
     def locate(group: pd.DataFrame) -> pd.DataFrame:
         named = group.a.notna()
         keys, bounds = (np.frombuffer(group[c][named].iloc[0], np.int64) for c in "ab")
-        runs = np.sort(np.frombuffer(b"".join(group.b[~named]), np.uint32).astype(np.int64))
+        runs = np.unique(np.frombuffer(b"".join(group.b[~named]), np.uint32)).astype(np.int64)
         text = np.searchsorted(bounds, runs, "right") - 1
         found = [(keys[t], r.astype(np.uint32).tobytes()) for t, r in by_part(text, runs - bounds[text])]
         return pd.DataFrame(found, columns=["key", "starts"])

@@ -45,10 +45,11 @@ def split(text):
     return (text or "").encode().split()
 
 
-def test_repeated_passages(docs, texts, empty):
+@pytest.mark.parametrize("tasks", [1, 8])
+def test_repeated_passages(docs, texts, empty, tasks):
     all_texts = [*texts, texts[3]]
     count = collections.Counter(tuple(w[p : p + 35]) for w in map(split, all_texts) for p in range(len(w) - 34))
-    for row in substrings.remove_repeats(docs).collect():
+    for row in substrings.remove_repeats(docs.repartition(tasks)).collect():
         w = split(texts[row.doc_id])
         gone = {q for p in range(len(w) - 34) if count[tuple(w[p : p + 35])] > 1 for q in range(p, p + 35)}
         assert (row.n_words, row.n_removed) == (len(w), len(gone))
