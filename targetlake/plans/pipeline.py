@@ -32,7 +32,7 @@ from targetlake.plans import literacy as L
 from targetlake.plans.lake import LiteracyLake
 from targetlake.plans.schemas import GOLD_SCHEMAS, SILVER_SCHEMAS
 from targetlake.sources import bronze
-from targetlake.sources.tables import read_optional, read_table, replace_slice, write_partitions
+from targetlake.sources.tables import available_periods, read_optional, read_table, replace_slice, write_partitions
 
 # Keys of the duplicate check per Silver table.
 SILVER_DUPLICATE_KEYS = {
@@ -169,11 +169,15 @@ def gold_frames(
     years: Sequence[int] | None,
     run_ts: dt.datetime | None,
     state_map: DataFrame,
+    states: Sequence[str] | None = None,
 ) -> L.Conformed:
-    """Build one Gold table from stored Silver, for some years or all."""
+    """Build one Gold table from stored Silver, for some years or all.
+
+    With ``states`` only those partitions of municipal results are read."""
 
     def s(t: str) -> DataFrame:
-        return read_silver(spark, layout, t, years)
+        rows = read_silver(spark, layout, t, years)
+        return rows if states is None or "uf" not in L.SILVER_PARTITIONS[t] else rows.where(F.col("uf").isin(list(states)))
 
     empty = spark.createDataFrame([], "x int")
     if table == L.GOLD_SCORECARD_MUNICIPAL:
@@ -289,6 +293,36 @@ def replace_year(
     return write_partitions(built, os.path.join(layout.gold(gold), f"ano={year}"), inner, mode="overwrite").rows
 
 
+def refresh_states(
+    spark: SparkSession,
+    layout: LakeLayout,
+    state_map: DataFrame,
+    touched: Iterable[tuple[int, str]],
+    run_ts: dt.datetime | None = None,
+) -> None:
+    """Rebuild both municipal Gold tables for the ``(ano, uf)`` pairs whose results changed.
+
+    Partitions of other states keep their files.  A year that Gold does not hold yet is
+    built whole.
+    """
+    run_ts = run_timestamp(run_ts)
+    by_year: dict[int, set[str]] = {}
+    for year, state in touched:
+        by_year.setdefault(year, set()).add(state)
+
+    def one(gold: str) -> None:
+        stored = {r["ano"] for r in available_periods(read_gold(spark, layout, gold, sorted(by_year))).collect()}
+        for year, states in sorted(by_year.items()):
+            if year not in stored:
+                replace_year(spark, layout, gold, year, run_ts, state_map)
+                continue
+            state_rows = state_map.where(F.col("uf").isin(list(states)))
+            built = gold_frames(spark, layout, gold, [year], run_ts, state_rows, sorted(states)).accepted
+            write_partitions(built, layout.gold(gold), L.GOLD_PARTITIONS[gold], counted=False)
+
+    _each_table(one, L.GOLD_DEPENDENCIES["municipio"], parallel=2)
+
+
 # ---------------------------------------------------------------- Bronze batch
 
 

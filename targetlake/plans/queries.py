@@ -682,16 +682,17 @@ def keyed_upsert(spark: SparkSession, root: str) -> DataFrame:
     landed = E.first_arrivals(parsed.where(F.col("motivo").isNull()))
     lk = _lookups(lake)
     enriched = E.enrich_events(landed, lk.dictionary, lk.state_map, lk.names)
-    accepted = enriched.where(F.col("motivo").isNull()).drop("motivo").persist()
+    accepted = enriched.where(F.col("motivo").isNull()).drop("motivo")
+    result = apply_upsert(P.read_silver(spark, layout, "municipio"), accepted)
+    result.merged.persist()
     try:
-        result = apply_upsert(P.read_silver(spark, layout, "municipio"), accepted)
         report_path = layout.silver("relatorio_upsert")
-        # Both outputs come from the same persisted events.  The report reads
-        # the stored Silver rows, so it is written before they are rewritten.
+        # The report needs the stored rows as they were, so it is written before
+        # they are rewritten: a lost executor's part of it can then be read again.
         tables.write_partitions(result.report, report_path, (), mode="overwrite")
         tables.write_partitions(result.partitions, layout.silver("municipio"), L.SILVER_PARTITIONS["municipio"])
     finally:
-        accepted.unpersist()
+        result.merged.unpersist()
     return spark.read.parquet(report_path)
 
 

@@ -71,7 +71,10 @@ def test_upsert_reads_only_touched_partitions(spark, sf001, tmp_path):
     landed = E.first_arrivals(E.parse_events(lake.table("eventos_staging")).where(F.col("motivo").isNull()))
     enriched = E.enrich_events(landed, lake.table("dicionario"), lake.table("ibge_uf_map"), lake.table("ibge_municipios"))
     accepted = enriched.where(F.col("motivo").isNull()).drop("motivo")
-    text = formatted(apply_upsert(read_silver(spark, layout, "municipio", [2024]), accepted).partitions)
+    result = apply_upsert(read_silver(spark, layout, "municipio", [2024]), accepted)
+    text = formatted(result.merged)
+    # Updates, inserts and the report all come from this one read of the results.
+    assert len(re.findall(r"^Location: .*silver/municipio", text, re.M)) == 1
     assert re.search(r"PartitionFilters: \[[^\]]*\(ano#\d+ = 2024\)[^\]]*dynamicpruningexpression\(uf", text)
 
 
