@@ -94,3 +94,13 @@ def test_quality_checks_scan_each_table_once_for_all_its_own_checks(spark, sf001
     text = formatted(quality_checks({n: read_silver(spark, layout, n) for n in L.SILVER_TABLES}))
     # Five aggregates, and two tables for each of the two integrity checks.
     assert len(set(re.findall(r"^\(\d+\) Scan parquet", text, re.M))) <= 9 and "InMemoryTableScan" not in text
+
+
+def test_a_slice_of_the_quarantine_is_read_alone(spark, tmp_path):
+    from targetlake.streaming.jobs import quarantine_events, read_quarantine
+
+    layout = LakeLayout(str(tmp_path))
+    rejected = spark.createDataFrame([(f"{i}.json", f"e{i}", "sem_ano") for i in range(9)], "chave string, evento_id string, motivo string")
+    quarantine_events(spark, layout, "landing", rejected)
+    text = formatted(read_quarantine(spark, layout, "landing", [3]))
+    assert re.search(r"PartitionFilters: \[[^\]]*fatia#\d+ = 3", text)

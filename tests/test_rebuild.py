@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 
 from targetlake.plans import literacy as L
 from targetlake.plans import queries as Q
-from targetlake.plans.pipeline import LakeLayout, full_backfill, incremental_refresh
-from targetlake.sources.tables import read_table
+from targetlake.plans.pipeline import LakeLayout, full_backfill, gold_frames, incremental_refresh, read_gold, read_silver, refresh_states
+from targetlake.sources.tables import read_table, write_partitions
 
 
 def test_full_backfill_drops_partitions_it_does_not_write(spark, sf0001, tmp_path):
@@ -40,6 +40,27 @@ def test_refresh_drops_states_without_rows(spark, sf0001, tmp_path):
     assert after.count() == next(r.linhas for r in report if r.tabela == gold)
 
 
+def test_a_changed_state_leaves_the_files_of_others_alone(spark, sf0001, tmp_path):
+    lake = LakeLayout(str(tmp_path))
+    full_backfill(spark, sf0001, lake)
+    states = spark.read.parquet(f"{sf0001}/ibge_uf_map.parquet")
+    silver = read_silver(spark, lake, "municipio", [2024])
+    state = silver.groupBy("uf").count().orderBy(F.desc("count")).first()["uf"]
+    changed = silver.where(F.col("uf") == state).withColumn("taxa_alfabetizacao", F.lit(1.5)).withColumn("nome_municipio", F.lit("Z"))
+    changed = spark.createDataFrame(changed.collect(), silver.schema)
+    write_partitions(changed, lake.silver("municipio"), L.SILVER_PARTITIONS["municipio"])
+    municipal = L.GOLD_DEPENDENCIES["municipio"]
+    before = {f for gold in municipal for f in read_table(spark, lake.gold(gold)).inputFiles()}
+    refresh_states(spark, lake, states, [(2024, state)])
+    after = {f for gold in municipal for f in read_table(spark, lake.gold(gold)).inputFiles()}
+    own = f"ano=2024/uf={state}/"
+    assert before != after and {f for f in before if own not in f} == {f for f in after if own not in f}
+    clock = ("data_ultima_atualizacao", "data_ingestao_datalake")
+    for gold in municipal:
+        whole = gold_frames(spark, lake, gold, None, None, states).accepted.drop(*clock)
+        assert sorted(map(str, read_gold(spark, lake, gold).drop(*clock).collect())) == sorted(map(str, whole.collect()))
+
+
 def test_events_land_from_a_folder_of_parts(spark, sf0001, tmp_path):
     for name in os.listdir(sf0001):
         if name != "eventos_staging.parquet":

@@ -20,6 +20,7 @@ from targetlake.streaming.jobs import (
     ACCEPTED_EVENTS,
     UpsertOptions,
     read_landed,
+    quarantine_events,
     read_quarantine,
     run_landing,
     run_upserts,
@@ -274,3 +275,12 @@ def test_rebuilding_twice_leaves_one_quarantine(spark, t, tmp_path):
         build_silver(_lake_from(spark, t), layout, ["municipio"], replace=True)
         seen.append(sorted(map(str, quarantine_summary(spark, layout).collect())))
     assert seen[0] == seen[1] and seen[0]
+
+
+def test_an_object_is_quarantined_once(spark, tmp_path):
+    layout = LakeLayout(str(tmp_path))
+    rows = [(f"{i}.json", f"e{i}", "sem_ano") for i in range(40)]
+    held = spark.createDataFrame(rows, "chave string, evento_id string, motivo string")
+    for batch in (held, held, held.limit(0)):  # delivered again, then nothing new
+        quarantine_events(spark, layout, "landing", batch)
+        assert read_quarantine(spark, layout, "landing").count() == 40
