@@ -22,10 +22,11 @@ from collections.abc import Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from targetlake.functions.columns import code_text
 from targetlake.operators import quality
 from targetlake.operators.conform import run_timestamp
 from targetlake.plans import literacy as L
@@ -408,46 +409,53 @@ def quarantine_summary(spark: SparkSession, layout: LakeLayout) -> DataFrame:
 # ---------------------------------------------------------------- quality
 
 
+# Result and target tables whose keys must match, and the network the targets are for.
+SILVER_PAIRS = (
+    ("municipio", "meta_alfabetizacao_municipio", L.MUNICIPAL_NETWORK),
+    ("uf", "meta_alfabetizacao_uf", L.PUBLIC_NETWORK),
+)
+
+
 def quality_checks(silver: Mapping[str, DataFrame]) -> DataFrame:
     """Duplicate, NULL, decoding and two-way integrity checks over Silver.
 
-    Rows ``(verificacao, tabela, assunto, valor)``.  The duplicate, NULL and
-    decoding checks of one table are fused into one aggregate over it; an integrity
-    check reads only the keys of its two tables.  Nothing is cached.
+    Rows ``(verificacao, tabela, assunto, valor)``.  Each table is scanned once: its rows
+    are counted per key, the keys of all tables meet in one aggregate, and that holds
+    every finding.  Nothing is cached.
     """
+    labels: dict[str, tuple] = {}
+
+    def named(count: Column, *label: str) -> Column:
+        column = f"__{len(labels)}"
+        labels[column] = label
+        return count.alias(column)
+
     parts = []
     for name, df in silver.items():
-        aggs = [quality.duplicate_rows(df, SILVER_DUPLICATE_KEYS[name]).alias("__dup")]
-        labels = {"__dup": ("duplicidade", name, ",".join(SILVER_DUPLICATE_KEYS[name]))}
-        for c in SILVER_NULL_COLUMNS.get(name, ()):
-            aggs.append(F.count_if(quality.is_missing(df, c)).alias(f"__null_{c}"))
-            labels[f"__null_{c}"] = ("nulos", name, c)
-        if name in ("municipio", "uf"):
+        keys = SILVER_DUPLICATE_KEYS[name]
+        counts = [named(F.count(F.lit(1)) - 1, "duplicidade", name, ",".join(keys))]
+        counts += [named(F.count_if(quality.is_missing(df, c)), "nulos", name, c) for c in SILVER_NULL_COLUMNS.get(name, ())]
+        pair = next((p for p in SILVER_PAIRS if name in p), (name, None, None))
+        is_result = F.lit(False)
+        if name == pair[0] and pair[1]:
+            is_result = F.coalesce(F.max(F.col("rede") == pair[2]), F.lit(False))
             for c in L.CODED_RESULT_COLUMNS:
-                aggs.append(F.count_if(F.col(f"{c}_codigo").isNotNull() & F.col(c).isNull()).alias(f"__dec_{c}"))
-                labels[f"__dec_{c}"] = ("decodificacao", name, c)
-        parts.append(quality.long_report(df.agg(*aggs), labels, ("verificacao", "tabela", "assunto"), "valor"))
-    pairs = (
-        ("municipio", "meta_alfabetizacao_municipio", L.MUNICIPAL_NETWORK, ("id_municipio", "ano")),
-        ("uf", "meta_alfabetizacao_uf", L.PUBLIC_NETWORK, ("sigla_uf", "ano")),
-    )
-    for res_name, meta_name, network, keys in pairs:
-        if res_name not in silver or meta_name not in silver:
-            continue
-        res = silver[res_name].where(F.col("rede") == network)
-        counts = quality.referential_counts(res, silver[meta_name], keys)
-        parts.append(
-            quality.long_report(
-                counts,
-                {
-                    "sem_meta_correspondente": ("sem_meta", res_name, ",".join(keys)),
-                    "sem_resultado_correspondente": ("sem_resultado", res_name, ",".join(keys)),
-                },
-                ("verificacao", "tabela", "assunto"),
-                "valor",
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+                undecoded = F.col(f"{c}_codigo").isNotNull() & F.col(c).isNull()
+                counts.append(named(F.count_if(undecoded), "decodificacao", name, c))
+        per_key = df.groupBy(*keys).agg(*counts, is_result.alias("result"), F.lit(name == pair[1]).alias("target"))
+        shared = F.array(*[code_text(F.col(k)) for k in keys[:2]]).alias("key")
+        parts.append(per_key.select(F.lit(pair[0]).alias("pair"), shared, "result", "target", *[c for c in per_key.columns if c in labels]))
+
+    every = parts[0]
+    for part in parts[1:]:
+        every = every.unionByName(part, allowMissingColumns=True)
+    totals = [F.sum(c).alias(c) for c in labels]
+    keyed = every.groupBy("pair", "key").agg(*totals, F.max("result").alias("result"), F.max("target").alias("target"))
+    found = [F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in labels]
+    for results, targets, _ in SILVER_PAIRS:
+        if results in silver and targets in silver:
+            key = ",".join(SILVER_DUPLICATE_KEYS[targets])
+            here = F.col("pair") == results
+            found.append(named(F.count_if(here & F.col("result") & ~F.col("target")), "sem_meta", results, key))
+            found.append(named(F.count_if(here & F.col("target") & ~F.col("result")), "sem_resultado", results, key))
+    return quality.long_report(keyed.agg(*found), labels, ("verificacao", "tabela", "assunto"), "valor")

@@ -88,12 +88,11 @@ def test_the_latest_snapshot_opens_only_its_own_files(spark, tmp_path):
     assert "2023" in filters and "= b" in filters and "Join" not in text
 
 
-def test_quality_checks_scan_each_table_once_for_all_its_own_checks(spark, sf001, tmp_path):
+def test_quality_checks_scan_each_table_once(spark, sf001, tmp_path):
     layout = LakeLayout(str(tmp_path))
     build_silver(LiteracyLake(spark, sf001), layout)
     text = formatted(quality_checks({n: read_silver(spark, layout, n) for n in L.SILVER_TABLES}))
-    # Five aggregates, and two tables for each of the two integrity checks.
-    assert len(set(re.findall(r"^\(\d+\) Scan parquet", text, re.M))) <= 9 and "InMemoryTableScan" not in text
+    assert len(set(re.findall(r"^\(\d+\) Scan parquet", text, re.M))) == len(L.SILVER_TABLES) and "InMemoryTableScan" not in text
 
 
 def test_a_slice_of_the_quarantine_is_read_alone(spark, tmp_path):
