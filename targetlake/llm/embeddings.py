@@ -154,6 +154,13 @@ def _links_of_size(distinct: DataFrame, size: int, n: int, least: float) -> Data
     dealt = distinct.withColumn("tile", F.pmod(F.xxhash64("node"), F.lit(tiles)).cast("int")).select("tile", "node", "copies", "embedding")
     packed = stored(dealt.groupBy("tile").applyInPandas(gather, "tile int, ids binary, copies binary, data binary"), "vector-tiles")
     others = packed.select(F.col("tile").alias("other"), F.col("ids").alias("ids2"), F.col("copies").alias("copies2"), F.col("data").alias("data2"))
-    pairs = packed.withColumn("other", F.explode(F.sequence("tile", F.lit(tiles - 1)))).join(others, "other")
-    pairs = pairs.repartition(max(1, tiles * (tiles + 1) // 2), "tile", "other")
+    # Each task reads the stored tiles it compares, so no tile is shuffled once for every other tile.
+    pairs = packed.hint("shuffle_replicate_nl").join(others, _together("tile", "other"))
     return pairs.mapInArrow(_compare(principal_axes(distinct, size), least), "node long, links long, root long")
+
+
+def _together(tile: str, other: str) -> Column:
+    """True for one of the two orders of each pair of tiles, and for a tile with itself.  The order
+    changes with the sum of the numbers, so every part of the grid has the same share of pairs."""
+    even = (F.col(tile) + F.col(other)) % 2 == 0
+    return F.when(even, F.col(tile) <= F.col(other)).otherwise(F.col(tile) > F.col(other))

@@ -102,6 +102,21 @@ def test_linked_vectors(spark):
     assert found[60].component_id == 0 and not found[60].kept
 
 
+def test_vectors_over_many_tiles(spark, monkeypatch, capsys):
+    monkeypatch.setattr(embeddings, "TILE", 8)
+    draw = np.random.default_rng(11)
+    base = draw.normal(size=(60, 24))
+    x = np.concatenate([base, base[:30] + 0.2 * draw.normal(size=(30, 24))])
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    found = {r.vec_id: r.n_links for r in embeddings.link_vectors(vectors).collect()}
+    assert [found[i] for i in range(len(x))] == ((unit @ unit.T >= 0.9).sum(1) - 1).tolist()
+    # Tiles must not be shuffled once for every other tile.
+    embeddings._links_of_size(vectors.selectExpr("vec_id as node", "1L as copies", "embedding"), 24, len(x), 0.9).explain()
+    plan = capsys.readouterr().out
+    assert "CartesianProduct" in plan and "Exchange" not in plan
+
+
 def test_exact_copies(spark, docs, texts):
     path = new_workspace(spark, "index")
     kept = digests.drop_copies(docs, digests.DigestIndex(spark, path, buckets=4))
