@@ -132,11 +132,15 @@ def sliced(texts: pa.Array, limit: int = 1 << 20) -> Iterator[tuple[int, int, li
         yield a, b, [t or "" for t in texts[a:b].to_pylist()]
 
 
-def labelled_sample(labels: DataFrame, doc_id: str, label: str, per_class: int, seed: int) -> DataFrame:
-    """``id`` and ``label`` (0 or 1) of the ``per_class`` ids of each label that come first by a
-    seeded hash.  Ids that are NULL or have both labels are left out."""
+def known_labels(labels: DataFrame, doc_id: str, label: str) -> DataFrame:
+    """``id`` and ``label`` (0 or 1).  Ids that are NULL or have both labels are left out."""
     known = labels.filter(F.col(label).isin(0, 1)).groupBy(F.col(doc_id).alias("id")).agg(F.min(label).alias("label"), F.max(label).alias("most"))
-    known = known.filter("label = most and id is not null").select("id", F.col("label").cast("int").alias("label"))
+    return known.filter("label = most and id is not null").select("id", F.col("label").cast("int").alias("label"))
+
+
+def labelled_sample(labels: DataFrame, doc_id: str, label: str, per_class: int, seed: int) -> DataFrame:
+    """The ``per_class`` ids of each of the `known_labels` that come first by a seeded hash."""
+    known = known_labels(labels, doc_id, label)
     order = F.xxhash64(F.lit(seed), "id")
     none, some = (known.filter(F.col("label") == value).orderBy(order, "id").limit(per_class) for value in (0, 1))
     return none.union(some)

@@ -11,15 +11,15 @@ documents lies below it as is labelled poor.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from targetlake.llm.common import labelled_sample, sliced, word_hashes
+from targetlake.llm.common import known_labels, sliced, stored, word_hashes
 
 ACCEPTED = 0.3  # score of a document at the quantile
 
@@ -87,50 +87,119 @@ class QualityModel:
         return 1 / (1 + np.exp(-odds))
 
 
-def train(x: np.ndarray, good: np.ndarray, poor_share: float, decay: float = 1e-3, steps: int = 30) -> QualityModel:
-    """Fits strengths to all pairs of a good and a poor row of ``x`` by Newton's method, and sets
-    the bar so that ``poor_share`` of the documents, of both kinds in their true proportion,
-    lie below.  Without both kinds there are no pairs, and every text is accepted."""
-    width = x.shape[1]
-    if good.all() or not good.any():
+_FINE = np.linspace(-32, 32, 2049)  # strengths at which documents are summed up for the gradient
+_COARSE = 129  # and for the curvature, which only guides the steps
+
+
+def _summed(rows: DataFrame, sums: Callable[[np.ndarray, np.ndarray], np.ndarray], size: int) -> np.ndarray:
+    """The sum over all ``rows`` (``features``, ``label``) of the ``size`` numbers that ``sums`` gives for some of them."""
+
+    def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size)
+        for batch in batches:
+            if len(batch):
+                x = batch.column(0).flatten().to_numpy(zero_copy_only=False).reshape(-1, len(FEATURES))
+                total += sums(x, batch.column(1).to_numpy() == 1)
+        i = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(i, pa.int64()), pa.array(total[i])], ["i", "v"])
+
+    found = rows.select("features", "label").mapInArrow(of_task, "i long, v double").groupBy("i").agg(F.sum("v").alias("v")).toPandas()
+    total = np.zeros(size)
+    total[found.i] = found.v
+    return total
+
+
+def _by_strength(x: np.ndarray, strength: np.ndarray) -> np.ndarray:
+    """For each strength of the grids: number of rows, sum of rows, and on the coarse one sum of squares.
+    A row between two fine strengths is shared between them."""
+    width, step = x.shape[1], _FINE[1] - _FINE[0]
+    place = (np.clip(strength, _FINE[0], _FINE[-1]) - _FINE[0]) / step
+    low = np.minimum(place.astype(int), len(_FINE) - 2)
+    values = np.column_stack((np.ones(len(x)), x))
+    fine, coarse = np.zeros((len(_FINE), 1 + width)), np.zeros((_COARSE, 1 + width, 1 + width))
+    np.add.at(fine, low, values * (1 - place + low)[:, None])
+    np.add.at(fine, low + 1, values * (place - low)[:, None])
+    near = np.rint(place * (_COARSE - 1) / (len(_FINE) - 1)).astype(int)
+    for i in np.unique(near):
+        coarse[i] = values[near == i].T @ values[near == i]
+    return np.concatenate((fine.ravel(), coarse.ravel()))
+
+
+def _newton_step(good: np.ndarray, poor: np.ndarray, w: np.ndarray, decay: float) -> np.ndarray:
+    """The step of Newton's method over all pairs of a good and a poor document, from their sums by strength."""
+    width, cut = len(w), len(_FINE) * (1 + len(w))
+    (a, a2), (b, b2) = ((x[:cut].reshape(-1, 1 + width), x[cut:].reshape(-1, 1 + width, 1 + width)) for x in (good, poor))
+    coarse = np.linspace(_FINE[0], _FINE[-1], _COARSE)
+    pairs = a[:, 0].sum() * b[:, 0].sum()
+    p = 1 / (1 + np.exp(_FINE[:, None] - _FINE))  # of the poor one being preferred
+    gradient = ((p @ b[:, 0]) @ a[:, 1:] - (a[:, 0] @ p) @ b[:, 1:]) / pairs - decay * w
+    p = 1 / (1 + np.exp(coarse[:, None] - coarse))
+    v = p * (1 - p)
+    cross = a2[:, 0, 1:].T @ v @ b2[:, 0, 1:]
+    squares = np.tensordot(v @ b2[:, 0, 0], a2[:, 1:, 1:], 1) + np.tensordot(a2[:, 0, 0] @ v, b2[:, 1:, 1:], 1)
+    return np.linalg.solve((squares - cross - cross.T) / pairs + decay * np.eye(width), gradient)
+
+
+def train(rows: DataFrame, decay: float = 1e-3, steps: int = 30) -> QualityModel:
+    """Fits strengths to all pairs of a good and a poor row of ``rows`` (``features``, ``label``) by
+    Newton's method, and sets the bar so that as many rows lie below as are poor.
+
+    How likely a document is to lose depends only on its strength and on how many of the other kind
+    have each strength.  So each step needs one pass over the rows, not over the pairs.
+    Without both kinds there are no pairs, and every text is accepted."""
+    width = len(FEATURES)
+    first = _summed(rows, lambda x, good: np.concatenate(([len(x), (~good).sum()], x.sum(0), (x * x).sum(0))), 2 + 2 * width)
+    n, poor = int(first[0]), int(first[1])
+    if poor in (0, n):
         return QualityModel(np.zeros(width), np.ones(width), np.zeros(width), 0.0)
-    mean, scale = x.mean(0), x.std(0)
-    scale = np.where(scale > 1e-9, scale, 1.0)
-    z, w = (x - mean) / scale, np.zeros(width)
-    a, b = z[good], z[~good]
+    # Rounded, so that the order of the rows does not matter.
+    mean = np.round(first[2 : 2 + width] / n, 9)
+    scale = np.round(np.sqrt(np.maximum(0, first[2 + width :] / n - mean * mean)), 9)
+    model = QualityModel(mean, np.where(scale > 1e-6, scale, 1.0), np.zeros(width), 0.0)
+    size = len(_FINE) * (1 + width) + _COARSE * (1 + width) ** 2
     for _ in range(steps):
-        # The gradient and curvature over all pairs come from sums by row and by column.
-        p = 1 / (1 + np.exp(np.clip((a @ w)[:, None] - b @ w, -500, 500)))  # of the poor one being preferred
-        v = p * (1 - p)
-        gradient = (p.sum(1) @ a - p.sum(0) @ b) / p.size - decay * w
-        cross = a.T @ v @ b
-        curvature = ((a.T * v.sum(1)) @ a + (b.T * v.sum(0)) @ b - cross - cross.T) / p.size + decay * np.eye(width)
-        step = np.linalg.solve(curvature, gradient)
-        w = w + step * min(1.0, 5 / max(np.abs(step).max(), 1e-12))
-        if np.abs(step).max() < 1e-6:
+
+        def sums(x: np.ndarray, good: np.ndarray, model: QualityModel = model) -> np.ndarray:
+            z, strength = (x - model.mean) / model.scale, model.strength(x)
+            return np.concatenate([_by_strength(z[kind], strength[kind]) for kind in (good, ~good)])
+
+        both = _summed(rows, sums, 2 * size)
+        step = _newton_step(both[:size], both[size:], model.weights, decay)
+        model = replace(model, weights=model.weights + step * min(1.0, 5 / max(np.abs(step).max(), 1e-12)))
+        if np.abs(step).max() < 1e-4:
             break
-    strength = z @ w
-    order = np.argsort(strength)
-    weight = np.where(good, (1 - poor_share) / good.sum(), poor_share / (~good).sum())[order]
-    at = min(int(np.searchsorted(np.cumsum(weight), poor_share)), len(order) - 2)
-    return QualityModel(mean, scale, w, float(strength[order[at : at + 2]].mean()))
-
-
-def fit(
-    docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "quality", per_class: int = 2000, seed: int = 29
-) -> QualityModel:
-    """Trains on a bounded sample: of each class the ``per_class`` labelled ids that come first by
-    a seeded hash.  The share of poor documents is taken from all labels.
-
-    Ids labelled both good and poor, or without a label or a text, are left out; rows that
-    repeat an id and its text count once."""
-    good, poor = labels.agg(F.count_if(F.col(label) == 1), F.count_if(F.col(label) == 0)).first()
-    # At most twice per_class ids, small enough to send to every task.
-    sample = F.broadcast(labelled_sample(labels, doc_id, label, per_class, seed))
-    rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).filter("text is not null").join(sample, "id")
-    found = _measured(rows.select("id", "label", "text"), "id", "text", ("label",)).dropDuplicates().orderBy("id", "features").collect()
-    x = np.array([row.features for row in found]).reshape(-1, len(FEATURES))
-    return train(x, np.array([row.label == 1 for row in found], bool), poor / max(1, good + poor))
+    model = replace(model, weights=np.round(model.weights, 7))
+    return replace(model, bar=_bar(rows, model, n, poor))
+
+
+def _bar(rows: DataFrame, model: QualityModel, n: int, poor: int) -> float:
+    """Halfway between the strengths of rank ``poor`` and the next of the ``n`` rows."""
+
+    def strengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x = batch.column(0).flatten().to_numpy(zero_copy_only=False).reshape(-1, len(FEATURES))
+            yield pa.RecordBatch.from_arrays([pa.array(np.round(model.strength(x), 9))], ["s"])
+
+    found = stored(rows.select("features").mapInArrow(strengths, "s double"), "quality-strengths")
+    # Approximate quantiles on both sides of the two ranks; only what lies between is looked at one by one.
+    around = [max(0.0, (poor - 1) / n - 5e-4), min(1.0, (poor + 2) / n + 5e-4)]
+    low, high = found.agg(F.percentile_approx("s", around, 10000)).first()[0]
+    rank, ends = found.filter(F.col("s") < low).count(), []
+    for row in found.filter(F.col("s").between(low, high)).groupBy("s").count().orderBy("s").collect():
+        ends += [row.s] * sum(rank < r <= rank + row["count"] for r in (poor, poor + 1))
+        rank += row["count"]
+    return float(np.mean(ends))
+
+
+def fit(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "quality") -> QualityModel:
+    """Trains on every document that has a label and a text.
+
+    Ids labelled both good and poor are left out; rows that repeat an id and its text count once."""
+    known = known_labels(labels, doc_id, label).withColumnRenamed("id", "known")
+    rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).filter("id is not null and text is not null")
+    # Features are far shorter than texts, so they are what is shuffled.
+    found = _measured(rows, "id", "text").join(known, F.col("id") == F.col("known")).select("id", "label", "features").dropDuplicates()
+    return train(stored(found, "quality-features"))
 
 
 def _measured(docs: DataFrame, doc_id: str, text: str, others: tuple[str, ...] = (), model: QualityModel | None = None) -> DataFrame:

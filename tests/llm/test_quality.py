@@ -39,3 +39,20 @@ def test_odd_rows_and_labels(spark):
     assert np.allclose([r.score for r in quality.score(docs.limit(3), alike).collect()], quality.ACCEPTED)
     assert quality.score(docs.limit(0), model).count() == 0
     assert quality.fit(docs.limit(0), labels.limit(0)).bar == 0
+
+
+def test_every_label_counts(spark):
+    draw = np.random.default_rng(8)
+    # Made-up texts whose digits hint at poor quality, with labels that often contradict them.
+    words = lambda digits: " ".join("7" * 4 if x < digits else "word" for x in draw.random(20))
+    rows = [(i, words(0.2 + 0.3 * (i % 3 == 0)), int((i % 3 > 0) != (draw.random() < 0.2))) for i in range(7000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    model = quality.fit(docs.drop("quality"), docs.drop("text"))
+    x, good = quality.features([r[1] for r in rows]), np.array([r[2] == 1 for r in rows])
+    strength = np.round(model.strength(x), 9)
+    assert (strength < model.bar).sum() <= (~good).sum() <= (strength <= model.bar).sum()
+    # At the best fit over all pairs the gradient vanishes.
+    z = (x - model.mean) / model.scale
+    p = 1 / (1 + np.exp(strength[good][:, None] - strength[~good]))
+    gradient = (p.sum(1) @ z[good] - p.sum(0) @ z[~good]) / p.size - 1e-3 * model.weights
+    assert np.abs(gradient).max() < 1e-4
