@@ -15,6 +15,8 @@ from pyspark.sql import types as T
 
 from targetlake.functions.columns import code_prefix, code_text
 
+KEYS_PER_TASK = 1_000_000  # keys a task compares when duplicates are counted
+
 
 def is_missing(df: DataFrame, column: str) -> Column:
     """NULL, or NaN for floating columns."""
@@ -57,14 +59,16 @@ def long_report(
 
 
 def duplicates_report(tables: Mapping[str, tuple[DataFrame, Sequence[str]]]) -> DataFrame:
-    """Per table: ``chave`` (key names joined by ',') and ``linhas_duplicadas``."""
+    """Per table: ``chave`` (key names joined by ',') and ``linhas_duplicadas``.
+
+    The number of tasks follows the number of rows, so that each holds about as many keys
+    at once, however large the table."""
     parts = []
     for name, (df, keys) in tables.items():
-        parts.append(
-            df.agg(duplicate_rows(df, keys).alias("linhas_duplicadas")).select(
-                F.lit(name).alias("tabela"), F.lit(",".join(keys)).alias("chave"), "linhas_duplicadas"
-            )
-        )
+        rows = df.select(*keys)
+        dealt = rows.repartition(rows.count() // KEYS_PER_TASK + 1, *keys)
+        found = dealt.groupBy(*keys).agg(F.count(F.lit(1)).alias("__rows")).agg(F.coalesce(F.sum(F.col("__rows") - 1), F.lit(0)).alias("linhas_duplicadas"))
+        parts.append(found.select(F.lit(name).alias("tabela"), F.lit(",".join(keys)).alias("chave"), "linhas_duplicadas"))
     return _union(parts)
 
 

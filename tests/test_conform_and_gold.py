@@ -127,3 +127,14 @@ def test_key_difference_compares_text_and_nulls_equal(spark):
         (r["lado"], r["id"], r["ano"]) for r in quality.key_difference(left, right, ["id", "ano"], "l", "r", ["id"]).collect()
     )
     assert got == [("l", "1100002", None), ("r", "1100003", 2024)]
+
+
+def test_duplicates_are_counted_in_parts_of_bounded_size(spark, monkeypatch, capsys):
+    from targetlake.operators import quality
+
+    monkeypatch.setattr(quality, "KEYS_PER_TASK", 10)
+    df = spark.createDataFrame([(i % 40 or None, 2024) for i in range(95)], "k int, y int")
+    found = quality.duplicates_report({"t": (df, ["k", "y"]), "none": (df.limit(0), ["k"])})
+    assert {r.tabela: r.linhas_duplicadas for r in found.collect()} == {"t": 55, "none": 0}
+    found.explain()
+    assert ", 10), REPARTITION_BY_NUM" in capsys.readouterr().out
