@@ -14,8 +14,11 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from targetlake.operators.conform import run_timestamp, stamp_lineage
+from targetlake.session import with_setting
 from targetlake.sources.tables import WriteStats
 
+OPEN_FILES = 16  # periods a task writes at once; rows of further periods are sorted
+
 
 def new_ingest_id(run_ts: dt.datetime | None = None) -> str:
     """A unique ingest id that sorts by run time (microseconds, then a random tail)."""
@@ -46,7 +49,9 @@ def append_snapshot(
     if has_period:
         metrics.append(F.array_sort(F.collect_set(F.col(period))).alias("periods"))
     out = out.observe(obs, *metrics)
-    out.write.format("parquet").mode("append").partitionBy(*parts).save(path)
+    # With a file open for each of the few periods, tasks need not sort their rows by period first.
+    with with_setting(df.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", OPEN_FILES):
+        out.write.format("parquet").mode("append").partitionBy(*parts).save(path)
     try:
         got = dict(obs.get)
     except Exception:

@@ -150,3 +150,16 @@ def test_csv_landing_ingests_like_parquet(spark, sf0001, tmp_path):
     for table in L.LANDING_TABLES:
         assert from_csv[table]["linhas"] == from_parquet[table]["linhas"]
         assert from_csv[table]["anos"] == from_parquet[table]["anos"]
+
+
+def test_snapshots_are_written_without_sorting_by_period(spark, tmp_path, monkeypatch):
+    from pyspark.sql import DataFrameWriter
+
+    from targetlake.sources import bronze
+
+    name, seen, save = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.save
+    before = spark.conf.get(name)
+    monkeypatch.setattr(DataFrameWriter, "save", lambda self, *a, **k: (seen.append(int(spark.conf.get(name))), save(self, *a, **k)))
+    df = spark.createDataFrame([(i, 2023 + i % 2) for i in range(10)], "id int, ano int")
+    assert bronze.append_snapshot(df, str(tmp_path / "t"), "L1").rows == 10
+    assert seen == [bronze.OPEN_FILES] and spark.conf.get(name) == before
